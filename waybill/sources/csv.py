@@ -46,10 +46,16 @@ def csv_typed_scan(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def validated_count(df: DataFrame) -> DataFrame:
-    """Row count that forces every column of every row to be parsed."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                  *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)]
-                  ).select("row_count")
+    """Row count that forces every column of every row to be parsed.
+
+    The count is released through a hash of all columns (NULL only when
+    there are no rows), so the optimizer cannot prune any column from the
+    scan and a malformed value fails the job.
+    """
+    agg = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                 F.max(F.xxhash64(*[F.col(c) for c in df.columns])).alias("_h"))
+    return agg.select(F.when(F.col("_h").isNull() & (F.col("row_count") > 0), F.lit(None))
+                      .otherwise(F.col("row_count")).cast("bigint").alias("row_count"))
 
 
 def csv_export(df: DataFrame, path: str) -> None:
