@@ -45,15 +45,23 @@ def pivot_stage_events(events: DataFrame, stages=STAGES) -> DataFrame:
     A stage time is the latest non-NULL ``event_ts`` whose stage text equals
     the stage name exactly.  ``event_count`` counts distinct ``event_id``s, so
     a redelivered message counts once while a rescan under a new id counts
-    twice.  Spark splits the distinct count into a (shipment, event) level and
-    a shipment level, each aggregated map-side before its shuffle.
+    twice.
+
+    Two grouped aggregations, each combined map-side before its shuffle:
+    first per (shipment, event id), which spreads even a very hot shipment id
+    (such as the unreadable-label placeholder) across all partitions by event
+    id; then per shipment, which receives at most one partial row per
+    partition and key.
     """
     stage_times = [
         F.max(F.when(F.col("stage") == s, F.col("event_ts"))).alias(f"{s.lower()}_ts")
         for s in stages
     ]
-    return events.groupBy("shipment_id").agg(
-        *stage_times, F.count_distinct("event_id").alias("event_count"))
+    per_event = events.groupBy("shipment_id", "event_id").agg(*stage_times)
+    names = [f"{s.lower()}_ts" for s in stages]
+    return per_event.groupBy("shipment_id").agg(
+        *[F.max(n).alias(n) for n in names],
+        F.count(F.lit(1)).cast("bigint").alias("event_count"))
 
 
 def drop_orphan_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
