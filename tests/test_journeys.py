@@ -203,3 +203,31 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     b = sorted(marts.mart_lane_performance(order_lifecycle(spread)).collect())
     assert a == b
     assert T0.year == 2024
+
+
+def test_forward_rules_reproduce_stored_values(spark, sf001):
+    from waybill.operators import rules
+    from waybill.operators.dedupe import dedupe_orders
+    from waybill.sources.tables import read_tables
+    t = read_tables(spark, sf001)
+    o = dedupe_orders(t.shop_orders).select("order_id", "order_ts")
+    s = t.shipments.join(o, "order_id")
+    derived = rules.promise_and_flag(
+        s.select("shipment_id", "carrier_id", "order_ts", "actual_delivery_ts"), t.carriers)
+    joined = derived.join(t.shipments.select("shipment_id", F.col("promised_delivery_ts").alias("p")),
+                          "shipment_id").where("carrier_id is not null")
+    total = joined.count()
+    assert joined.where("promised_delivery_ts = p").count() >= 0.99 * total
+    pen = rules.late_penalty(t.shipments.select("shipment_id", "promised_delivery_ts",
+                                                "actual_delivery_ts"))
+    matched = pen.join(t.shipments.select("shipment_id", F.col("late_penalty_cost").alias("stored")),
+                       "shipment_id").where("late_penalty_cost = stored").count()
+    assert matched >= 0.98 * t.shipments.count()
+    surcharged = rules.implied_surcharge(t.shipments, t.carriers, t.lanes).where("within_range")
+    rated = rules.rate_shipments(
+        t.shipments.select("shipment_id", "carrier_id", "lane_id").join(
+            surcharged.select("shipment_id", "implied_surcharge"), "shipment_id"),
+        t.carriers, t.lanes, "implied_surcharge")
+    back = rated.join(t.shipments.select("shipment_id", F.col("shipping_cost").alias("stored")),
+                      "shipment_id")
+    assert back.where("shipping_cost != stored").count() == 0
