@@ -120,6 +120,11 @@ def penalty_recompute(spark: SparkSession, folder: str) -> DataFrame:
     return rules.penalty_recompute(_t(spark, folder).shipments)
 
 
+def penalty_leakage_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored penalties that differ from the penalty rule, per carrier."""
+    return rules.penalty_leakage_by_carrier(_t(spark, folder).shipments)
+
+
 def unpivot_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """Lifecycle milestones back as stage events."""
     return rules.unpivot_milestones(_life(spark, folder))

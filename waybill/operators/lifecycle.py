@@ -93,6 +93,12 @@ def valid_journey(n_events: int = 6):
             & (F.col("actual_delivery_ts") > F.col("order_ts")))
 
 
+def filter_valid_journeys(df: DataFrame, n_events: int = 6) -> DataFrame:
+    """Keep joined journeys with ``n_events`` events, DELIVERED after SHIPPED
+    and the carrier's delivery after the order."""
+    return df.where(valid_journey(n_events))
+
+
 def enrich_shipments(t: Tables, shipments: DataFrame, pivot: DataFrame) -> DataFrame:
     """Join shipments to the pivot, the deduplicated order and the dimensions."""
     orders = dedupe_orders(t.shop_orders).select(
@@ -118,7 +124,7 @@ def order_lifecycle(t: Tables, repair_flags: bool = True, n_events: int = 6) ->
     """
     shipments = repair_on_time_flag(t.shipments) if repair_flags else t.shipments
     pivot = pivot_stage_events(t.stage_events).where(F.col("event_count") == n_events)
-    rows = enrich_shipments(t, shipments, pivot).where(valid_journey(n_events))
+    rows = filter_valid_journeys(enrich_shipments(t, shipments, pivot), n_events)
     return journey_metrics(rows).select(*LIFECYCLE_COLUMNS)
 
 

@@ -211,3 +211,6 @@ def hot_shipment_keys(events: DataFrame, shipments: DataFrame, k: int = 20) -> D
                     (F.col("events") / total).cast("double").alias("share"),
                     F.coalesce(F.col("known"), F.lit(False)).alias("known"))
             .orderBy("rank"))
+
+
+dq_report = dq_test_report

@@ -41,14 +41,27 @@ def write_marts(life: DataFrame, folder: str) -> dict[str, DataFrame]:
     return out
 
 
+def materialize_marts(life: DataFrame, out_folder: str) -> dict[str, DataFrame]:
+    """Persist the lifecycle while the four marts are written, replacing earlier marts."""
+    cached = life.persist()
+    try:
+        return write_marts(cached, out_folder)
+    finally:
+        cached.unpersist()
+
+
+def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
+    """One row per mart with its row count."""
+    return output_counts(marts, "mart", "rows")
+
+
 def kpi_marts_refresh(t: Tables, out_folder: str) -> DataFrame:
     """Evaluate the lifecycle once, store it, rebuild the four marts from the
     stored copy (replacing earlier ones) and report each mart's rows."""
     spark = t.shipments.sparkSession
     life_path = f"{out_folder.rstrip('/')}/order_lifecycle"
     order_lifecycle(t).write.mode("overwrite").parquet(life_path)
-    marts = write_marts(spark.read.parquet(life_path), out_folder)
-    return output_counts(marts, "mart", "rows")
+    return mart_row_counts(write_marts(spark.read.parquet(life_path), out_folder))
 
 
 def nightly_refresh(spark: SparkSession, in_folder: str, out_folder: str,
