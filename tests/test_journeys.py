@@ -231,3 +231,32 @@ def test_forward_rules_reproduce_stored_values(spark, sf001):
     back = rated.join(t.shipments.select("shipment_id", F.col("shipping_cost").alias("stored")),
                       "shipment_id")
     assert back.where("shipping_cost != stored").count() == 0
+
+
+def test_unpivot_then_pivot_returns_the_milestones(spark, sf001):
+    from waybill.operators.lifecycle import STAGE_COLUMNS, pivot_stage_events
+    from waybill.operators.rules import unpivot_milestones
+    from waybill.sources.tables import read_tables
+    life = order_lifecycle(read_tables(spark, sf001))
+    back = pivot_stage_events(unpivot_milestones(life)).select("shipment_id", *STAGE_COLUMNS)
+    assert sorted(back.collect()) == sorted(life.select("shipment_id", *STAGE_COLUMNS).collect())
+
+
+def test_dashboard_datasets(spark, sf001):
+    import tempfile
+    from waybill.plans import refresh
+    from waybill.plans.publish import latest_run, run_folder
+    from waybill.sources.tables import read_tables
+    marts_dir = tempfile.mkdtemp(prefix="marts-")
+    refresh.kpi_marts_refresh(read_tables(spark, sf001), marts_dir)
+    out = tempfile.mkdtemp(prefix="dash-")
+    counts = {r.dataset: r.rows for r in refresh.dashboard_dataset_refresh(spark, marts_dir, out).collect()}
+    assert counts["cards"] == 1 and counts["top_penalty_lanes"] == 5
+    run = run_folder(out, latest_run(spark, out))
+    cards = spark.read.parquet(f"{run}/cards").first()
+    life = order_lifecycle(read_tables(spark, sf001))
+    head = findings.headline_impact(life).first()
+    assert cards.total_shipments == head.total_shipments
+    assert cards.otd_colour in ("green", "amber", "red")
+    colours = {r.otd_colour for r in spark.read.parquet(f"{run}/carrier_scorecard").collect()}
+    assert colours <= {"green", "amber", "red"}
