@@ -13,15 +13,17 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-# Writer options: keep strings exactly (no trimming), quote when needed,
-# write NULL as an empty field and timestamps cut to seconds.
+# Writer options: keep strings exactly (no trimming), quote when needed and
+# double embedded quotes (as other CSV tools expect), write NULL as an empty
+# field and timestamps cut to seconds.
 WRITE_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "escapeQuotes": "true",
+    "quote": '"',
+    "escape": '"',
 }
 
 READ_OPTIONS = {
@@ -32,6 +34,8 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "enforceSchema": "true",
+    "quote": '"',
+    "escape": '"',
 }
 
 
