@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its DuckDB reference SQL."""
+"""Compare a Spark job's rows with the DuckDB SQL stating its expected result."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from waybill.reference_sql import reference_sql
+from waybill.expected_sql import expected_sql
 from waybill.sources.tables import BASE_TABLES
 
 
@@ -16,7 +16,7 @@ def duck_rows(folder: str, name: str):
     con = duckdb.connect()
     for t in BASE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(expected_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for jobs whose result SQL can state exactly.
+"""DuckDB SQL stating the expected result of jobs, where SQL can state it exactly.
 
 Each ``<job>.sql`` file sits beside the operator module that implements the
 job (under ``waybill/operators``).  A file may use another job's result as a
@@ -31,7 +31,7 @@ def _dependencies(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Self-contained SQL for one job, with the jobs it uses inlined as CTEs."""
     deps: list[str] = []
     _dependencies(name, deps)
@@ -47,5 +47,5 @@ def _strip(sql: str) -> str:
     return "\n".join(lines).rstrip().rstrip(";")
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+def all_expected_sql() -> dict[str, str]:
+    return {p.stem: expected_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}

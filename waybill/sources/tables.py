@@ -2,7 +2,7 @@
 
 Each table is one Parquet file or folder named ``<table>.parquet``.  Column
 order, types, nullability and string-length limits below are the declared
-contract; the constraint operators in :mod:`waybill.operators.constraints`
+schema; the constraint operators in :mod:`waybill.operators.constraints`
 check data against them.
 """
 
