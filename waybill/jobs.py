@@ -211,6 +211,11 @@ def hot_shipment_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hot_shipment_keys(t.stage_events, t.shipments)
 
 
+def scan_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanner messages reaching the feed over an hour after the scan, per day and stage."""
+    return quality.scan_backlog_by_day(_t(spark, folder).stage_events)
+
+
 def flag_repair_preview(spark: SparkSession, folder: str) -> DataFrame:
     return _flag_repair_preview(_t(spark, folder).shipments)
 

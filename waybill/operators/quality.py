@@ -214,3 +214,20 @@ def hot_shipment_keys(events: DataFrame, shipments: DataFrame, k: int = 20) -> D
 
 
 dq_report = dq_test_report
+
+
+def scan_backlog_by_day(events: DataFrame, threshold_hours: int = 1) -> DataFrame:
+    """Per scan date and exact stage text: scanner messages (once per event id)
+    that reached the feed more than ``threshold_hours`` after the scan, with
+    the share and the longest delay, to size feed delays before they reach
+    the daily mart.  Messages with no scan time are left out."""
+    delay_s = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("received_ts"))
+    late = delay_s > threshold_hours * 3600
+    per_event = events.where(F.col("event_ts").isNotNull()).groupBy("event_id").agg(
+        F.min(F.struct("received_ts", "shipment_id", "stage", "event_ts")).alias("_e")
+    ).select("_e.*")
+    return per_event.groupBy(F.col("event_ts").cast("date").alias("scan_date"), "stage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count_if(late).cast("bigint").alias("late_scans"),
+        (F.max(delay_s) / 3600.0).alias("max_delay_hours"),
+    ).withColumn("late_share", F.col("late_scans") / F.col("events"))
