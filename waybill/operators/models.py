@@ -75,8 +75,14 @@ CATEGORICAL = ("carrier_id", "lane_id", "warehouse_id", "dest_region", "product_
 
 
 def order_time_features(df: DataFrame) -> DataFrame:
-    """Features known when the order is placed."""
+    """Features known when the order is placed.
+
+    Category text is trimmed and lower-cased so that case and spacing
+    variants share one level, which keeps the encoded width bounded by the
+    real category count.
+    """
     return df.withColumns({
+        "product_category": F.lower(F.trim(F.col("product_category"))),
         "order_hour": F.hour("order_ts").cast("double"),
         "order_dow": F.dayofweek("order_ts").cast("string"),
         "order_month": F.month("order_ts").cast("string"),
