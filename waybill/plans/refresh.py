@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,25 @@ def flag_repair_run(shipments: DataFrame, out_path: str) -> tuple[DataFrame, Dat
 
 
 def write_marts(life: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the four marts from one lifecycle table; return them read back."""
+    """Write the four marts from one lifecycle table; return them read back.
+
+    The four writes are independent Spark jobs, so they are submitted from
+    separate threads and share the cluster instead of running one by one.
+    """
     spark = life.sparkSession
-    out = {}
-    for name, build in MARTS.items():
+
+    def write(item):
+        name, build = item
         path = f"{folder.rstrip('/')}/{name}"
         mart = build(life)
         if name == "mart_kpi_daily":
             mart = mart.orderBy("order_date")
         mart.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+        paths = dict(pool.map(write, MARTS.items()))
+    return {name: spark.read.parquet(paths[name]) for name in MARTS}
 
 
 def materialize_marts(life: DataFrame, out_folder: str) -> dict[str, DataFrame]:
