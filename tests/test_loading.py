@@ -163,3 +163,20 @@ def test_export_loads_in_another_tool(spark):
     back = {r.warehouse_id: r.warehouse_name for r in load.read_raw_csv(spark, out).warehouses.collect()}
     # An empty field, quoted or not, reads as NULL.
     assert back == {k: (v or None) for k, v, _, _ in odd_names}
+
+
+def test_interrupted_run_stays_invisible(spark, sf001):
+    from waybill.plans.publish import output_paths
+    night = tempfile.mkdtemp(prefix="nightly-")
+    refresh.nightly_refresh(spark, sf001, night)
+    pub = f"{night}/publish"
+    done = latest_run(spark, pub)
+    paths = output_paths(spark, pub)
+    # Unchanged tables are published by reference to the load step's output.
+    assert paths["warehouses"].startswith(f"{night}/load/")
+    assert paths["shipments"].startswith(f"{night}/publish/")
+    # A run stopped before its commit marker leaves no visible output.
+    partial = run_folder(pub, "99999999T999999999999-stopped")
+    spark.range(3).write.parquet(f"{partial}/dq_report")
+    assert latest_run(spark, pub) == done
+    assert output_paths(spark, pub) == paths

@@ -74,8 +74,9 @@ def full_refresh_load(t: Tables, out_folder: str) -> DataFrame:
                                    "table_name string, column_name string, rule string, bad_rows bigint")
     if report.where(F.col("bad_rows") != 0).isEmpty():
         run_id = new_run_id()
-        write_tables(candidate, run_folder(out_folder, run_id))
-        commit(spark, out_folder, run_id, list(BASE_TABLES))
+        folder = run_folder(out_folder, run_id)
+        write_tables(candidate, folder)
+        commit(spark, out_folder, run_id, {name: table_path(folder, name) for name in BASE_TABLES})
     return report
 
 
@@ -171,7 +172,9 @@ def quarantine_load(t: Tables, out_folder: str) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
     counts.write.mode("overwrite").parquet(f"{folder}/load_counts")
-    commit(spark, out_folder, run_id, list(BASE_TABLES) + ["quarantine", "load_counts"])
+    outputs = {name: table_path(folder, name) for name in BASE_TABLES}
+    outputs.update(quarantine=f"{folder}/quarantine", load_counts=f"{folder}/load_counts")
+    commit(spark, out_folder, run_id, outputs)
     return spark.read.parquet(f"{folder}/load_counts").orderBy("table_name", "reason")
 
 

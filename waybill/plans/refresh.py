@@ -16,7 +16,7 @@ from waybill.operators.marts import MARTS, mart_kpi_daily
 from waybill.operators.quality import dq_test_report
 from waybill.operators.repair import flag_repair_preview, flag_repair_recheck, repair_on_time_flag
 from waybill.plans.load import quarantine_load, read_loaded
-from waybill.plans.publish import commit, latest_run, new_run_id, run_folder
+from waybill.plans.publish import commit, latest_run, new_run_id, output_paths, run_folder
 from waybill.sources.tables import BASE_TABLES, Tables, read_tables
 
 
@@ -94,21 +94,21 @@ def nightly_refresh(spark: SparkSession, in_folder: str, out_folder: str,
     run_id = new_run_id()
     pub = f"{out_folder.rstrip('/')}/publish"
     folder = run_folder(pub, run_id)
+    loaded = output_paths(spark, load_root, load_run)
     report = dq_test_report(accepted, expected)
     report.write.mode("overwrite").parquet(f"{folder}/dq_report")
     _, repaired, _ = flag_repair_run(accepted.shipments, f"{folder}/shipments")
-    for name in BASE_TABLES:
-        if name != "shipments":
-            accepted.get(name).write.mode("overwrite").parquet(f"{folder}/{name}")
     clean = accepted.replace(shipments=repaired)
     life_path = f"{folder}/order_lifecycle"
     order_lifecycle(clean, repair_flags=False).write.mode("overwrite").parquet(life_path)
     write_marts(spark.read.parquet(life_path), folder)
-    quarantine = spark.read.parquet(f"{run_folder(load_root, load_run)}/quarantine")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    outputs = list(BASE_TABLES) + ["quarantine", "dq_report", "order_lifecycle"] + list(MARTS)
+    # Unchanged tables and the quarantine are published by reference, not copied.
+    outputs = {name: loaded[name] for name in BASE_TABLES if name != "shipments"}
+    outputs["quarantine"] = loaded["quarantine"]
+    for name in ["shipments", "dq_report", "order_lifecycle", *MARTS]:
+        outputs[name] = f"{folder}/{name}"
     commit(spark, pub, run_id, outputs)
-    return output_counts({name: spark.read.parquet(f"{folder}/{name}") for name in outputs
+    return output_counts({name: spark.read.parquet(path) for name, path in outputs.items()
                           if name != "order_lifecycle"}, "output", "rows")
 
 
