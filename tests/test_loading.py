@@ -1,19 +1,22 @@
 """Loading, export, publishing and refresh laws."""
 
+from decimal import Decimal
 import datetime as dt
+import glob
 import tempfile
-from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
+import duckdb
+import pytest
 
 from tests.builders import journey_fixture, tables
 from tests.oracle import normalise
 from waybill.operators.constraints import constraint_report
-from waybill.operators.marts import mart_kpi_daily
 from waybill.operators.lifecycle import order_lifecycle
+from waybill.operators.marts import mart_kpi_daily
+from waybill.operators.repair import repair_on_time_flag
 from waybill.plans import load, refresh
-from waybill.plans.publish import latest_run, run_folder
+from waybill.plans.publish import latest_run, output_paths, run_folder
 from waybill.sources.csv import csv_export
 from waybill.sources.tables import BASE_TABLES, read_tables
 
@@ -108,7 +111,6 @@ def test_quarantine_reasons_in_order(spark):
 
 
 def test_flag_repair_is_idempotent(spark, sf001):
-    from waybill.operators.repair import repair_on_time_flag
     s = read_tables(spark, sf001).shipments
     once = repair_on_time_flag(s)
     assert rows(repair_on_time_flag(once)) == rows(once)
@@ -144,9 +146,7 @@ def test_incremental_merge_equals_full_rebuild(spark, sf001):
 
 
 def test_export_loads_in_another_tool(spark):
-    import glob
 
-    import duckdb
     # Made-up awkward strings: comma, quote, line break, edge spaces, empty.
     odd_names = [("WH-A", 'Quote "Q" FC', "R1", "AA"), ("WH-B", "Comma, FC", "R1", "BB"),
                  ("WH-C", "Line\nBreak", "R1", "CC"), ("WH-D", "  Spaced  ", "R1", "DD"),
@@ -166,7 +166,6 @@ def test_export_loads_in_another_tool(spark):
 
 
 def test_interrupted_run_stays_invisible(spark, sf001):
-    from waybill.plans.publish import output_paths
     night = tempfile.mkdtemp(prefix="nightly-")
     refresh.nightly_refresh(spark, sf001, night)
     pub = f"{night}/publish"
