@@ -19,6 +19,30 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large clusters, sized from the total executor cores.
+
+    Shuffles start wide (several partitions per core) and adaptive execution
+    coalesces them towards a target partition size rather than towards
+    parallelism, so partitions stay small enough to avoid spilling at any
+    data size.  Skewed join partitions (such as the scanner feed's
+    placeholder shipment id) are split at runtime.  Streaming state lives in
+    RocksDB so per-key state (seen event ids, per-shipment aggregates) is not
+    limited by executor heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "waybill",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
