@@ -255,3 +255,29 @@ def test_dashboard_datasets(spark, sf001):
     assert cards.otd_colour in ("green", "amber", "red")
     colours = {r.otd_colour for r in spark.read.parquet(f"{run}/carrier_scorecard").collect()}
     assert colours <= {"green", "amber", "red"}
+
+
+def test_ranked_outputs_come_back_in_order(spark, sf01):
+    t = read_tables(spark, sf01)
+    life = order_lifecycle(t)
+    cm = marts.mart_carrier_performance(life)
+    ranks = [r["rank"] for r in findings.carrier_scorecard(cm).collect()]
+    assert ranks == sorted(ranks) and ranks[0] == 1
+    otd = [r.otd_pct for r in findings.carrier_scorecard(cm).collect()]
+    assert otd == sorted(otd, key=lambda v: (v is not None, -(v or 0)))
+    months = [r.year_month for r in findings.monthly_otd_trend(marts.mart_kpi_daily(life)).collect()]
+    assert months == sorted(months)
+    pen = [r.penalty_usd for r in findings.top_penalty_lanes(marts.mart_lane_performance(life)).collect()]
+    assert pen == sorted(pen, reverse=True)
+
+
+def test_marts_do_not_depend_on_session_time_zone(spark, sf001):
+    t = read_tables(spark, sf001)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    utc = sorted(marts.mart_kpi_daily(order_lifecycle(t)).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        chicago = sorted(marts.mart_kpi_daily(order_lifecycle(read_tables(spark, sf001))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == chicago

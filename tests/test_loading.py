@@ -179,3 +179,15 @@ def test_interrupted_run_stays_invisible(spark, sf001):
     spark.range(3).write.parquet(f"{partial}/dq_report")
     assert latest_run(spark, pub) == done
     assert output_paths(spark, pub) == paths
+
+
+def test_rejected_order_cascades_to_its_shipment(spark):
+    base = clean_tables(spark)
+    orders = base.shop_orders.withColumn(
+        "warehouse_id", F.when(F.col("order_id") == "O02", None).otherwise(F.col("warehouse_id")))
+    tagged = load.quarantine_split(base.replace(shop_orders=orders))
+    order_reason = {r.order_id: r._reason for r in tagged["shop_orders"].collect()}
+    ship_reason = {r.shipment_id: r._reason for r in tagged["shipments"].collect()}
+    assert order_reason["O02"] == "not_null"
+    assert ship_reason["S02"] == "foreign_key"
+    assert ship_reason["S01"] is None
