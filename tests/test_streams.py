@@ -1,5 +1,6 @@
 """Streaming jobs: results over several batches and a restart equal the batch results."""
 
+import os
 import tempfile
 
 import pyarrow.compute as pc
@@ -17,6 +18,13 @@ from waybill.streaming import feeds
 from waybill.streaming import jobs as sj
 
 
+def _arrive(path, order):
+    # The file source takes files in modification-time order; give each
+    # dropped file a distinct, increasing time so arrival order is exact.
+    stamp = 1_700_000_000 + order
+    os.utime(path, (stamp, stamp))
+
+
 def drop_files(src, folder, parts, sort_by=None, first=0, last=None):
     """Write slices of a table as separate Parquet files, one per arrival."""
     table = pq.read_table(src)
@@ -25,7 +33,9 @@ def drop_files(src, folder, parts, sort_by=None, first=0, last=None):
     n = table.num_rows
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     for i in range(first, parts if last is None else last):
-        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{folder}/part-{i:03d}.parquet")
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+        _arrive(path, i)
 
 
 def same(a, b):
@@ -46,6 +56,7 @@ def run_in_two_goes(spark, sf001, table, runner, parts=6, sort_by="received_ts")
     drop_files(src, feed, parts, sort_by, parts // 2, parts)
     # A copy of an already-seen message arrives again in a later file.
     pq.write_table(pq.read_table(f"{feed}/part-000.parquet").slice(0, 5), f"{feed}/part-999.parquet")
+    _arrive(f"{feed}/part-999.parquet", 999)
     return runner(feeds.path_stream(spark, feed, table, files_per_trigger=1), work)
 
 

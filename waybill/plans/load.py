@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.constraints import constraint_report
-from waybill.operators.dedupe import ORDER_COLUMNS
+from waybill.operators.dedupe import ORDER_COLUMNS, dedupe_orders
+from waybill.plans.publish import commit, new_run_id, run_folder
+from waybill.session import checkpointed
 from waybill.sources.csv import csv_export, csv_typed_scan, validated_count
 from waybill.sources.tables import (
     BASE_TABLES, FOREIGN_KEYS, KEYS, NULLABLE, SCHEMAS, Tables, columns, length_limits,
     read_tables, table_path,
 )
-from waybill.operators.dedupe import dedupe_orders
-from waybill.plans.publish import commit, new_run_id, run_folder
 
 
 def read_raw_csv(spark: SparkSession, folder: str) -> Tables:
@@ -131,7 +131,7 @@ def quarantine_split(t: Tables, checkpoint: bool = True) -> dict[str, DataFrame]
         df = t.get(name).withColumn("_rid", F.monotonically_increasing_id())
         if checkpoint:
             # Row ids must not change if a partition is recomputed.
-            df = df.checkpoint(eager=True)
+            df = checkpointed(df)
         tagged[name] = _mark_duplicates(name, _first_reason(name, df))
     for child, col, parent, pcol in FOREIGN_KEYS:
         parents = tagged[parent].where(F.col("_reason").isNull()).select(
@@ -142,7 +142,7 @@ def quarantine_split(t: Tables, checkpoint: bool = True) -> dict[str, DataFrame]
         tagged[child] = joined.withColumn("_reason", F.coalesce(
             F.col("_reason"), F.when(dangling, F.lit("foreign_key")))).drop("_pk")
         if checkpoint:
-            tagged[child] = tagged[child].checkpoint(eager=True)
+            tagged[child] = checkpointed(tagged[child])
     return tagged
 
 

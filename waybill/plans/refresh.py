@@ -17,6 +17,7 @@ from waybill.operators.quality import dq_test_report
 from waybill.operators.repair import flag_repair_preview, flag_repair_recheck, repair_on_time_flag
 from waybill.plans.load import quarantine_load, read_loaded
 from waybill.plans.publish import commit, latest_run, new_run_id, output_paths, run_folder
+from waybill.session import checkpointed
 from waybill.sources.tables import BASE_TABLES, Tables, read_tables
 
 
@@ -158,7 +159,7 @@ def incremental_daily_refresh(t_all: Tables, new_events: DataFrame, store_root:
     current = latest_run(spark, store_root)
     stored = spark.read.parquet(f"{run_folder(store_root, current)}/mart_kpi_daily")
     dates = touched_order_dates(t_all, new_events)
-    dates = dates.checkpoint(eager=True)
+    dates = checkpointed(dates)
     merged = merge_daily_mart(stored, recompute_daily_mart(t_all, dates), dates)
     run_id = new_run_id()
     path = f"{run_folder(store_root, run_id)}/mart_kpi_daily"

@@ -83,3 +83,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the shared work folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    The SparkContext is pointed at the session's ``spark.checkpoint.dir``
+    when it has no checkpoint folder of its own yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
