@@ -12,7 +12,7 @@ from waybill.functions.timecalc import micros_between
 from waybill.operators import findings, marts, quality
 from waybill.operators import rules
 from waybill.operators.counts import table_row_counts
-from waybill.operators.dedupe import dedupe_orders
+from waybill.operators.dedupe import dedupe_event_feed, dedupe_orders
 from waybill.operators.lifecycle import STAGE_COLUMNS, pivot_stage_events
 from waybill.operators.lifecycle import lifecycle_summary, order_lifecycle
 from waybill.operators.repair import repair_on_time_flag
@@ -281,3 +281,10 @@ def test_marts_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert utc == chicago
+
+
+def test_event_feed_dedupe_is_idempotent(spark, odd):
+    events = read_tables(spark, odd).stage_events
+    once = dedupe_event_feed(events)
+    assert once.count() == events.select("event_id").distinct().count()
+    assert sorted(dedupe_event_feed(once).collect()) == sorted(once.collect())
