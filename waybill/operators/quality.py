@@ -39,13 +39,15 @@ TEST_RULES = {
 def dq_orphan_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """T1: events (one per event id) whose shipment id matches no shipment.
 
-    The anti-join shuffles events by shipment id; the placeholder id for
-    unreadable labels can hold a large share of them, which adaptive
-    execution's skew-join handling splits across tasks.
+    The anti-join runs first, so only orphan rows are deduplicated: the feed
+    is shuffled once by shipment id (adaptive execution splits the skewed
+    partition of the unreadable-label placeholder) and then only the orphans
+    by event id.  Copies of a message share its shipment id, so the order of
+    the two steps does not change the result.
     """
-    return dedupe_event_feed(events).join(
-        shipments.select("shipment_id"), "shipment_id", "left_anti"
-    ).select("event_id", "shipment_id", "stage", "event_ts", "received_ts")
+    orphans = events.join(shipments.select("shipment_id"), "shipment_id", "left_anti")
+    return dedupe_event_feed(orphans).select(
+        "event_id", "shipment_id", "stage", "event_ts", "received_ts")
 
 
 def stage_order_bounds(events: DataFrame, first: str = "SHIPPED", then: str = "DELIVERED") -> DataFrame:
