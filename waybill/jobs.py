@@ -165,48 +165,59 @@ def dq_test_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """T1: scanner events whose shipment does not exist."""
     t = _t(spark, folder)
     return quality.dq_orphan_events(t.stage_events, t.shipments)
 
 
 def dq_stage_order(spark: SparkSession, folder: str) -> DataFrame:
+    """T2: shipments with a DELIVERED scan strictly before a SHIPPED scan."""
     return quality.dq_stage_order(_t(spark, folder).stage_events)
 
 
 def dq_negative_transit(spark: SparkSession, folder: str) -> DataFrame:
+    """T3: shipments delivered before their order was placed."""
     t = _t(spark, folder)
     return quality.dq_negative_transit(t.shipments, t.shop_orders)
 
 
 def dq_missing_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """T4: shipments with no carrier recorded."""
     return quality.dq_missing_carrier(_t(spark, folder).shipments)
 
 
 def dq_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """T5 before deduplication: repeated order ids with their surplus rows."""
     return quality.dq_duplicate_orders(_t(spark, folder).shop_orders)
 
 
 def dq_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """T6: stored on-time flags that contradict delivery against promise."""
     return quality.dq_flag_mismatch(_t(spark, folder).shipments)
 
 
 def dq_late_without_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    """T7: shipments flagged late that carry no penalty."""
     return quality.dq_late_without_penalty(_t(spark, folder).shipments)
 
 
 def dq_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts of shipments failing each shipment-level test."""
     return quality.dq_monthly_trend(_t(spark, folder))
 
 
 def stage_rescan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipment stages scanned under more than one event id."""
     return quality.stage_rescan_report(_t(spark, folder).stage_events)
 
 
 def stage_text_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage text that is not an exact stage name, with its intended stage."""
     return quality.stage_text_anomalies(_t(spark, folder).stage_events)
 
 
 def hot_shipment_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipment ids carrying the most scanner events, with their share."""
     t = _t(spark, folder)
     return quality.hot_shipment_keys(t.stage_events, t.shipments)
 
@@ -217,6 +228,7 @@ def scan_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_repair_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Mismatched on-time flags with the current and correct value."""
     return _flag_repair_preview(_t(spark, folder).shipments)
 
 
@@ -228,6 +240,7 @@ def flag_repair_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier, on-time rate of clean journeys before and after repair."""
     t = _t(spark, folder)
     return analysis.repair_impact(_order_lifecycle(t), t.shipments)
 
@@ -235,18 +248,22 @@ def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts and refresh jobs -------------------------------------------------
 
 def mart_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPI mart by order date."""
     return marts.mart_kpi_daily(_life(spark, folder))
 
 
 def mart_carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier mart; shipments without a carrier are left out."""
     return marts.mart_carrier_performance(_life(spark, folder))
 
 
 def mart_warehouse_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse mart per origin warehouse."""
     return marts.mart_warehouse_performance(_life(spark, folder))
 
 
 def mart_lane_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Lane mart per lane and origin warehouse."""
     return marts.mart_lane_performance(_life(spark, folder))
 
 
@@ -282,96 +299,119 @@ def _lane_mart(spark, folder):
 
 
 def carrier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers ranked by on-time rate, with signed lateness and penalties."""
     return findings.carrier_scorecard(_carrier_mart(spark, folder))
 
 
 def carrier_cost_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: volume, on-time rate, breach days, cost and penalties."""
     return findings.carrier_cost_scorecard(_carrier_mart(spark, folder))
 
 
 def service_level_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and reliability per service level, as means over its carriers."""
     return findings.service_level_comparison(_carrier_mart(spark, folder))
 
 
 def service_level_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times more Express costs than Economy, and how much worse it delivers."""
     return findings.service_level_ratios(findings.service_level_comparison(_carrier_mart(spark, folder)))
 
 
 def warehouse_bottleneck(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouses ranked by mean dwell."""
     return findings.warehouse_bottleneck(_warehouse_mart(spark, folder))
 
 
 def worst_warehouse_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """The worst warehouse on dwell, on-time rate and fulfilment time."""
     return findings.worst_warehouse_by_metric(_warehouse_mart(spark, folder))
 
 
 def top_penalty_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouses paying most penalties, with running totals and shares."""
     return findings.top_penalty_warehouses(_warehouse_mart(spark, folder))
 
 
 def top_penalty_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lanes paying most penalties, with their share of all lanes."""
     return findings.top_penalty_lanes(_lane_mart(spark, folder))
 
 
 def lane_penalty_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Penalty share of the worst fifth of lanes against the rest."""
     return findings.lane_penalty_pareto(_lane_mart(spark, folder))
 
 
 def worst_lanes_by_otd(spark: SparkSession, folder: str) -> DataFrame:
+    """The lanes with the lowest on-time rate."""
     return findings.worst_lanes_by_otd(_lane_mart(spark, folder))
 
 
 def monthly_otd_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume, weighted on-time rate and penalties from the daily mart."""
     return findings.monthly_otd_trend(marts.mart_kpi_daily(_life(spark, folder)))
 
 
 def headline_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Network totals, penalty share of spend and annualised penalty run rate."""
     return findings.headline_impact(_life(spark, folder))
 
 
 def warehouse_vs_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each warehouse's dwell and on-time rate beside the whole fleet's."""
     return findings.warehouse_vs_fleet(_life(spark, folder))
 
 
 # --- breakdowns -------------------------------------------------------------
 
 def carrier_lane_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Transit against baseline and on-time rate per lane and carrier."""
     return analysis.carrier_lane_matrix(_life(spark, folder))
 
 
 def carrier_warehouse_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time rate, breach days and penalties per warehouse and carrier."""
     return analysis.carrier_warehouse_matrix(_life(spark, folder))
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, revenue, on-time rate and penalties per product category."""
     return analysis.category_performance(_life(spark, folder))
 
 
 def dest_region_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Transit, fulfilment, on-time rate and penalties per destination region."""
     return analysis.dest_region_performance(_life(spark, folder))
 
 
 def monthly_trend_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume, on-time rate, dwell and penalties per warehouse."""
     return analysis.monthly_trend_by_warehouse(_life(spark, folder))
 
 
 def stage_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours between consecutive stages per warehouse."""
     return analysis.stage_duration_profile(_life(spark, folder))
 
 
 def sla_breach_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries per carrier by whole days early or late."""
     return analysis.sla_breach_histogram(_life(spark, folder))
 
 
 def rolling_otd_7day(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing on-time rate per warehouse and order date."""
     return analysis.rolling_otd_7day(_life(spark, folder))
 
 
 def open_shipments_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys in transit at the end of each day, with daily handovers and deliveries."""
     return analysis.open_shipments_by_day(_life(spark, folder))
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments reaching each stage, per order warehouse."""
     t = _t(spark, folder)
     return analysis.stage_funnel(t.shipments, t.shop_orders, t.stage_events)
 
@@ -379,22 +419,27 @@ def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
 # --- estimates and models ---------------------------------------------------
 
 def approx_daily_distinct_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact scan rows and approximate distinct shipments per scan date."""
     return approx.approx_daily_distinct_shipments(_t(spark, folder).stage_events)
 
 
 def approx_transit_quantiles_by_lane(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate transit-day percentiles per lane."""
     return approx.approx_transit_quantiles_by_lane(_life(spark, folder))
 
 
 def approx_dwell_quantiles_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate dwell-hour percentiles per warehouse."""
     return approx.approx_dwell_quantiles_by_warehouse(_life(spark, folder))
 
 
 def sampled_carrier_otd(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled on-time estimate per carrier with a 95% margin."""
     return approx.sampled_carrier_otd(_life(spark, folder))
 
 
 def delay_effect_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Transit days split into additive carrier and lane effects."""
     return models.delay_effect_decomposition(_life(spark, folder))
 
 
