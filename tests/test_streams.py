@@ -118,3 +118,16 @@ def test_watermark_against_direct_definition(spark):
     assert got["e"][1] is False
     assert got["f"] == (t0 + 52 * h, False)
     assert got["g"] == (t0 + 52 * h, False)
+
+
+def test_non_late_events_continue_downstream(spark, sf001, t):
+    work = tempfile.mkdtemp(prefix="stream-")
+    late = sj.run_late_event_watermark(
+        feeds.table_stream(spark, sf001, "stage_events"), f"{work}/out", f"{work}/ck")
+    passed = spark.read.parquet(f"{work}/out/on_time")
+    distinct = t.stage_events.select("event_id").distinct().count()
+    assert late.count() + passed.count() == distinct
+    assert late.join(passed, "event_id").count() == 0
+    # The passed events are themselves a feed another stream can read.
+    again = spark.readStream.schema(passed.schema).parquet(f"{work}/out/on_time")
+    assert again.isStreaming
