@@ -28,11 +28,11 @@ def arrival_watermarks(events: DataFrame, prior_max: Column | None = None) -> Da
     example, in earlier micro-batches).  Events with NULL ``event_ts`` do not
     move the watermark.
     """
-    per_ts = events.where(F.col("event_ts").isNotNull()).groupBy("received_ts").agg(
-        F.max("event_ts").alias("_m"))
-    arrivals = events.select("received_ts").distinct()
+    # One row per distinct arrival time; max skips NULL scan times, so an
+    # arrival whose scans are all NULL keeps a NULL maximum.
     hour = F.date_trunc("hour", F.col("received_ts")).cast("timestamp_ntz")
-    scoped = arrivals.join(per_ts, "received_ts", "left").withColumn("_hour", hour)
+    scoped = events.groupBy("received_ts").agg(F.max("event_ts").alias("_m")).withColumn(
+        "_hour", hour)
     micros = F.unix_micros(F.col("received_ts").cast("timestamp"))
     within = Window.partitionBy("_hour").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     scoped = scoped.withColumn("_before_in_hour", F.max("_m").over(within))
