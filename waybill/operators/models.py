@@ -94,17 +94,25 @@ def order_time_features(df: DataFrame) -> DataFrame:
 
 
 def _encoder(categoricals: list[str], numeric: list[str]):
-    stages = []
-    encoded = []
-    for c in categoricals:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep",
-                                    dropLast=False))
-        encoded.append(f"{c}_oh")
-    stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features",
-                                  handleInvalid="keep"))
-    return stages
+    """One indexer and one encoder over all categorical columns (one pass each)."""
+    indexed = [f"{c}_ix" for c in categoricals]
+    encoded = [f"{c}_oh" for c in categoricals]
+    return [
+        StringIndexer(inputCols=categoricals, outputCols=indexed, handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
+        VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
+    ]
+
+
+def _fit(stages, data: DataFrame) -> PipelineModel:
+    """Fit with the training rows persisted, so the indexer, encoder and each
+    optimizer pass do not recompute the journeys from the source tables."""
+    data = data.persist()
+    try:
+        return Pipeline(stages=stages).fit(data)
+    finally:
+        data.unpersist()
 
 
 def split_by_cutoff(life: DataFrame, cutoff: str = CUTOFF):
@@ -118,8 +126,8 @@ def train_late_risk(train: DataFrame) -> PipelineModel:
         "label", (1 - F.col("on_time_flag")).cast("double"))
     cats = list(CATEGORICAL) + ["order_dow", "order_month"]
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001,
-                            elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=_encoder(cats, ["order_hour", "units_f", "value_f"]) + [lr]).fit(data)
+                            elasticNetParam=0.0, maxIter=50, tol=1e-5)
+    return _fit(_encoder(cats, ["order_hour", "units_f", "value_f"]) + [lr], data)
 
 
 def score_late_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -135,9 +143,8 @@ def train_transit_model(train: DataFrame) -> PipelineModel:
     data = data.withColumn("baseline_f", F.col("baseline_transit_days").cast("double"))
     cats = list(CATEGORICAL) + ["carrier_lane", "order_dow", "order_month"]
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=0.001,
-                           elasticNetParam=0.0, solver="l-bfgs", maxIter=200)
-    return Pipeline(stages=_encoder(cats, ["order_hour", "units_f", "value_f", "baseline_f"])
-                    + [lin]).fit(data)
+                           elasticNetParam=0.0, solver="l-bfgs", maxIter=100, tol=1e-5)
+    return _fit(_encoder(cats, ["order_hour", "units_f", "value_f", "baseline_f"]) + [lin], data)
 
 
 def score_transit_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
