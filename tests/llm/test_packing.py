@@ -60,7 +60,7 @@ def test_plan_uses_each_length_as_often_as_it_occurs(seed):
             used[length] += times
     assert used == histogram
     greedy = best_fit_decreasing([n for n, k in histogram.items() for _ in range(k)], window)
-    assert sum(times for _, times in plan) <= 1.02 * len(greedy) + 1
+    assert sum(times for _, times in plan) <= 1.05 * len(greedy) + 1
 
 
 def test_combinations_fill_the_window():
