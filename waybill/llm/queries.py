@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.llm import best_fit_packing, byte_context_language, chunk_recipes, histogram_packing
+from waybill.llm import (backoff_scoring, best_fit_packing, byte_context_language, chunk_recipes, histogram_packing,
+                         line_windows, prob_minhash, semantic_decontamination, sentence_spans)
 from waybill.llm.tables import ROW, read
 
 
@@ -26,3 +27,29 @@ def histogram_packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def packed_token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of packed token ids, 2048 each."""
     return best_fit_packing.packed_matrices(read(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains, literally or reworded."""
+    return semantic_decontamination.contaminated(read(spark, folder, "documents"),
+                                                 read(spark, folder, "benchmark")).drop(ROW)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without windows of three lines that occurred before."""
+    return line_windows.remove_repeated_lines(read(spark, folder, "documents"))
+
+
+def documents_without_repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without spans of sentences that occurred before."""
+    return sentence_spans.remove_repeated_sentences(read(spark, folder, "documents"))
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well all other documents predict each document."""
+    return backoff_scoring.backoff_scores(read(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return prob_minhash.near_duplicates(read(spark, folder, "documents")).drop(ROW)
