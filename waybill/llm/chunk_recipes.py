@@ -97,7 +97,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
                .select(ROW, F.col("parts.chunk_id").alias("recipe")))
     documents = stored(prints.drop("chunks").join(recipes, ROW), "recipes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
-    groups = documents.groupBy("recipe").agg(first, F.count("*").alias("group_size"))
+    groups = stored(documents.groupBy("recipe").agg(first, F.count("*").alias("group_size")), "groups")
     return documents.join(groups, "recipe").select(
         ROW, "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"), "text_sha256")

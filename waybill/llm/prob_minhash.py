@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                .select(ROW, "doc_id", F.coalesce("component", "text_row").alias("component")))
     grouped = stored(grouped, "members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
-    sizes = grouped.groupBy("component").agg(first, F.count("*").alias("class_size"))
+    sizes = stored(grouped.groupBy("component").agg(first, F.count("*").alias("class_size")), "sizes")
     return grouped.join(sizes, "component").select(
         ROW, "doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
         (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"))
