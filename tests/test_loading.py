@@ -150,7 +150,7 @@ def test_export_loads_in_another_tool(spark):
     # Made-up awkward strings: comma, quote, line break, edge spaces, empty.
     odd_names = [("WH-A", 'Quote "Q" FC', "R1", "AA"), ("WH-B", "Comma, FC", "R1", "BB"),
                  ("WH-C", "Line\nBreak", "R1", "CC"), ("WH-D", "  Spaced  ", "R1", "DD"),
-                 ("WH-E", "", "R1", "EE")]
+                 ("WH-E", "", "R1", "EE"), ("WH-F", None, "R1", "FF")]
     t = tables(spark, warehouses=odd_names)
     out = tempfile.mkdtemp(prefix="csv-")
     load.export_tables(t, out)
@@ -159,10 +159,9 @@ def test_export_loads_in_another_tool(spark):
         "SELECT warehouse_id, warehouse_name FROM read_csv(?, header=true, quote='\"', "
         "escape='\"', all_varchar=true)", params=[files]).fetchall()
     got = {k: (v or "") for k, v in got}
-    assert got == {k: v for k, v, _, _ in odd_names}
+    assert got == {k: v or "" for k, v, _, _ in odd_names}
     back = {r.warehouse_id: r.warehouse_name for r in load.read_raw_csv(spark, out).warehouses.collect()}
-    # An empty field, quoted or not, reads as NULL.
-    assert back == {k: (v or None) for k, v, _, _ in odd_names}
+    assert back == {k: v for k, v, _, _ in odd_names}
 
 
 def test_interrupted_run_stays_invisible(spark, sf001):

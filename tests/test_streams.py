@@ -1,8 +1,10 @@
 """Streaming jobs: results over several batches and a restart equal the batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from waybill.operators.dedupe import dedupe_event_feed, dedupe_orders
 from waybill.operators.lifecycle import order_lifecycle, pivot_stage_events
 from waybill.operators.marts import mart_kpi_daily
 from waybill.operators.watermark import classify_late
+from waybill.plans.publish import latest_run
 from waybill.sources.tables import read_tables
 from waybill.streaming import feeds
 from waybill.streaming import jobs as sj
@@ -99,7 +102,6 @@ def test_order_stream_dedupe(spark, sf001, t):
 
 
 def test_watermark_against_direct_definition(spark):
-    import datetime as dt
     h = dt.timedelta(hours=1)
     t0 = dt.datetime(2024, 1, 1)
     # event_id, event_ts, received_ts
@@ -120,6 +122,41 @@ def test_watermark_against_direct_definition(spark):
     assert got["g"] == (t0 + 52 * h, False)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "America/Chicago"])
+def test_watermark_ignores_zone_and_batch_boundaries(spark, zone):
+    # Made-up arrivals in the hour that a spring clock change skips, with one
+    # arrival time that is cut into two files.
+    rows = [("a", "2024-03-10 01:00:00", "2024-03-10 01:59:00"), ("b", "2024-03-12 03:30:00", "2024-03-10 02:30:00"),
+            ("c", "2024-03-10 03:00:00", "2024-03-10 02:30:00"), ("d", "2024-03-10 03:15:00", "2024-03-10 03:10:00"),
+            ("e", "2024-03-10 03:30:00", "2024-03-10 03:20:00"), ("f", None, "2024-03-10 03:30:00")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    times = [(i, "S", "PICKED", *(t and dt.datetime.fromisoformat(t) for t in (e, r))) for i, e, r in rows]
+    names = ["event_id", "shipment_id", "stage", "event_ts", "received_ts"]
+    for i, part in enumerate((times[:2], times[2:4], times[4:])):
+        pq.write_table(pa.table(dict(zip(names, map(list, zip(*part))))), f"{feed}/part-{i}.parquet")
+        _arrive(f"{feed}/part-{i}.parquet", i)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        late = sj.run_late_event_watermark(
+            feeds.path_stream(spark, feed, "stage_events", files_per_trigger=1), f"{work}/out", f"{work}/ck")
+        got = {r[0]: r[1] for r in late.select("event_id", F.col("watermark_ts").cast("string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # c arrives with b, so b's scan time counts only from d on.
+    assert got == {"d": "2024-03-10 03:30:00"}
+
+
+def test_unreadable_marker_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="runs-")
+    assert latest_run(spark, root) is None
+    os.makedirs(f"{root}/run=1/_committed")
+    with open(f"{root}/run=1/_committed/part-0.json", "w") as f:
+        f.write("not a marker, made up for the test")
+    with pytest.raises(Exception, match="MALFORMED"):
+        latest_run(spark, root)
+
+
 def test_non_late_events_continue_downstream(spark, sf001, t):
     work = tempfile.mkdtemp(prefix="stream-")
     late = sj.run_late_event_watermark(

@@ -20,20 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.timecalc import MICROS_PER_HOUR, micros_between
+
 
 def arrival_watermarks(events: DataFrame, prior_max: Column | None = None) -> DataFrame:
     """Per distinct ``received_ts``: greatest ``event_ts`` received strictly earlier.
 
     ``prior_max`` adds the greatest scan time seen before these events (for
-    example, in earlier micro-batches).  Events with NULL ``event_ts`` do not
+    example, in earlier micro-batches); it may depend on ``received_ts``.  Events with NULL ``event_ts`` do not
     move the watermark.
     """
     # One row per distinct arrival time; max skips NULL scan times, so an
     # arrival whose scans are all NULL keeps a NULL maximum.
-    hour = F.date_trunc("hour", F.col("received_ts")).cast("timestamp_ntz")
+    # Hours and order are counted from a zone-less instant, so the session's
+    # time zone and its clock changes have no influence.
+    micros = micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "received_ts")
     scoped = events.groupBy("received_ts").agg(F.max("event_ts").alias("_m")).withColumn(
-        "_hour", hour)
-    micros = F.unix_micros(F.col("received_ts").cast("timestamp"))
+        "_hour", F.floor(micros / MICROS_PER_HOUR))
     within = Window.partitionBy("_hour").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     scoped = scoped.withColumn("_before_in_hour", F.max("_m").over(within))
     hours = scoped.groupBy("_hour").agg(F.max("_m").alias("_hm"))

@@ -22,12 +22,17 @@ from waybill.sources.tables import BASE_TABLES, Tables, read_tables
 
 
 def flag_repair_run(shipments: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Preview mismatched flags, write repaired shipments to ``out_path`` and
-    re-check them.  Returns (preview, repaired rows read back, recheck)."""
-    preview = flag_repair_preview(shipments)
+    """Preview mismatched flags, repair them and check the repaired rows again.
+
+    The preview goes to ``<out_path>_preview``, the repaired shipments to
+    ``out_path`` and the check's result to ``<out_path>_recheck``.  Returns
+    the three tables read back."""
+    spark = shipments.sparkSession
+    preview, recheck = f"{out_path}_preview", f"{out_path}_recheck"
+    flag_repair_preview(shipments).write.mode("overwrite").parquet(preview)
     repair_on_time_flag(shipments).write.mode("overwrite").parquet(out_path)
-    repaired = shipments.sparkSession.read.parquet(out_path)
-    return preview, repaired, flag_repair_recheck(repaired)
+    flag_repair_recheck(spark.read.parquet(out_path)).write.mode("overwrite").parquet(recheck)
+    return spark.read.parquet(preview), spark.read.parquet(out_path), spark.read.parquet(recheck)
 
 
 def write_marts(life: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -108,7 +113,8 @@ def nightly_refresh(spark: SparkSession, in_folder: str, out_folder: str,
     outputs["quarantine"] = loaded["quarantine"]
     for name in ["shipments", "dq_report", "order_lifecycle", *MARTS]:
         outputs[name] = f"{folder}/{name}"
-    commit(spark, pub, run_id, outputs)
+    steps = {f"shipments_{step}": f"{folder}/shipments_{step}" for step in ("preview", "recheck")}
+    commit(spark, pub, run_id, outputs | steps)
     return output_counts({name: spark.read.parquet(path) for name, path in outputs.items()
                           if name != "order_lifecycle"}, "output", "rows")
 

@@ -1,7 +1,7 @@
 """Header CSV files: typed reading and export.
 
 Files are comma-separated with a header row, timestamps as
-``yyyy-MM-ddTHH:mm:ss`` and NULL as an empty field.  Reading binds columns
+``yyyy-MM-ddTHH:mm:ss``, NULL as an empty field and an empty string as ``""``.  Reading binds columns
 by position to the declared schema; nothing is inferred.
 """
 
@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
+# What a quoted empty field reads as until it becomes an empty string; a bare
+# one is NULL.
+EMPTY = "\0"
+
 # Writer options: keep strings exactly (no trimming), quote when needed and
 # double embedded quotes (as other CSV tools expect), write NULL as an empty
 # field and timestamps cut to seconds.
@@ -34,6 +38,7 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "enforceSchema": "true",
+    "emptyValue": EMPTY,
     "quote": '"',
     "escape": '"',
 }
@@ -46,7 +51,10 @@ def csv_typed_scan(spark: SparkSession, path: str, schema: T.StructType) -> Data
     lazily and prunes unused columns, so callers that only count rows must
     touch every column; :func:`validated_count` does that.
     """
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
 
 
 def validated_count(df: DataFrame) -> DataFrame:
