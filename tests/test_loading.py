@@ -190,3 +190,16 @@ def test_rejected_order_cascades_to_its_shipment(spark):
     assert order_reason["O02"] == "not_null"
     assert ship_reason["S02"] == "foreign_key"
     assert ship_reason["S01"] is None
+
+
+def test_flag_preview_by_hand(spark):
+    # Made-up shipments: late but flagged on time, punctual but flagged late, two right ones.
+    rows = spark.sql("""
+        SELECT shipment_id, concat('O', shipment_id) AS order_id, on_time_flag,
+               TIMESTAMP_NTZ'2024-05-02 00:00:00' AS promised_delivery_ts, delivered AS actual_delivery_ts
+        FROM VALUES ('1', 1, TIMESTAMP_NTZ'2024-05-02 00:00:01'), ('2', 0, TIMESTAMP_NTZ'2024-05-02 00:00:00'),
+                    ('3', 1, TIMESTAMP_NTZ'2024-05-01 00:00:00'), ('4', 0, TIMESTAMP_NTZ'2024-05-03 00:00:00')
+             AS t(shipment_id, on_time_flag, delivered)""")
+    preview, _, recheck = refresh.flag_repair_run(rows, tempfile.mkdtemp(prefix="repair-") + "/shipments")
+    assert sorted((r.shipment_id, r.current_flag, r.correct_flag) for r in preview.collect()) == [("1", 1, 0), ("2", 0, 1)]
+    assert [(r.bad_rows, r.status) for r in recheck.collect()] == [(0, "PASS")]
