@@ -59,9 +59,9 @@ def test_dwell_quantiles_rank_error(life):
         assert _check_rank(values[r.warehouse_id], r.p90_dwell_hours, 0.9)
 
 
-def test_sampled_otd_bounds(life):
+def test_sampled_otd_bounds(spark, sf01, life):
     f = 0.2
-    got = approx.sampled_carrier_otd(life, fraction=f, seed=7).collect()
+    got = approx.sampled_carrier_otd(read_tables(spark, sf01), fraction=f, seed=7).collect()
     totals = {r.carrier_id: (r.n, r.ok) for r in life.where("carrier_id is not null").groupBy(
         "carrier_id").agg(F.count(F.lit(1)).alias("n"), F.avg("on_time_flag").alias("ok")).collect()}
     for r in got:

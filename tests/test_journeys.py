@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import T0, at, journey_fixture, tables
 from waybill.functions.timecalc import micros_between
-from waybill.operators import findings, marts, quality
+from waybill.operators import analysis, findings, marts, quality
 from waybill.operators import rules
 from waybill.operators.counts import table_row_counts
 from waybill.operators.dedupe import dedupe_event_feed, dedupe_orders
@@ -253,6 +253,9 @@ def test_dashboard_datasets(spark, sf001):
     head = findings.headline_impact(life).first()
     assert cards.total_shipments == head.total_shipments
     assert cards.otd_colour in ("green", "amber", "red")
+    fleet = {r.warehouse_id: r for r in spark.read.parquet(f"{run}/warehouse_vs_fleet").collect()}
+    worst = max(fleet.values(), key=lambda r: r.dwell_gap_pct)
+    assert worst.dwell_colour == "red" and worst.avg_dwell_hours > worst.fleet_dwell_hours
     colours = {r.otd_colour for r in spark.read.parquet(f"{run}/carrier_scorecard").collect()}
     assert colours <= {"green", "amber", "red"}
 
@@ -288,3 +291,51 @@ def test_event_feed_dedupe_is_idempotent(spark, odd):
     once = dedupe_event_feed(events)
     assert once.count() == events.select("event_id").distinct().count()
     assert sorted(dedupe_event_feed(once).collect()) == sorted(once.collect())
+
+
+def test_colours_mark_the_worst_warehouse_per_metric(spark):
+    rows = spark.createDataFrame([("A", 30.0, 50.0), ("B", 12.0, 20.0), ("C", 24.0, 40.0), ("D", None, None)],
+                                 "warehouse_id string, dwell double, otd double")
+    got = {r.warehouse_id: (r.d, r.o) for r in rows.select(
+        "warehouse_id", refresh.colour_among("dwell").alias("d"),
+        refresh.colour_among("otd", F.min).alias("o")).collect()}
+    assert got == {"A": ("red", "green"), "B": ("green", "red"), "C": ("amber", "green"), "D": (None, None)}
+
+
+def test_lane_promise_fit(fixture):
+    # Promise three days, baseline two; S01, S03 and S09 arrive in time, S02 and S10 late.
+    rows = [tuple(r) for r in analysis.lane_promise_fit(order_lifecycle(fixture)).collect()]
+    assert rows == [("LN-001", "CR-1", Decimal("2.00"), 3, 5, 60.0, Decimal("1.00"), False)]
+
+
+def test_warehouse_stage_sla(fixture):
+    life = order_lifecycle(fixture)
+    assert [tuple(r) for r in analysis.warehouse_stage_sla(life).collect()] == [
+        ("WH-A", 6, 100.0, 100.0, 100.0, 100.0)]
+    # Packing takes four hours but for S09, which takes three and has no order scan.
+    assert [tuple(r) for r in analysis.warehouse_stage_sla(life, pack=3).collect()] == [
+        ("WH-A", 6, 100.0, 16.67, 100.0, 0.0)]
+
+
+def test_shipping_overcharge(spark, fixture):
+    # Highest allowed cost: 9.00 + 6.00 + 0.8 x 2.00 = 16.60.
+    bills = [("CR-1", "16.60"), ("CR-1", "17.10"), ("CR-1", "5.00"), (None, "4.00"), ("CR-9", "3.00")]
+    ships = tables(spark, shipments=[(f"S{i}", "O", c, "LN-001", at(72), at(60), Decimal(cost), Decimal("0.00"), 1)
+                                     for i, (c, cost) in enumerate(bills)]).shipments
+    got = {r[0]: tuple(r)[1:] for r in rules.shipping_overcharge_by_carrier(
+        ships, fixture.carriers, fixture.lanes).collect()}
+    zero = Decimal("0.00")
+    assert got == {"CR-1": (3, 0, zero, Decimal("38.70"), Decimal("49.80"), 1, Decimal("0.50")),
+                   None: (1, 1, Decimal("4.00"), zero, zero, 0, zero),
+                   "CR-9": (1, 1, Decimal("3.00"), zero, zero, 0, zero)}
+
+
+def test_repair_impact(fixture):
+    r = {x.carrier_id: x for x in analysis.repair_impact(order_lifecycle(fixture, repair_flags=False)).collect()}
+    assert (r["CR-1"].shipments, r["CR-1"].repaired_flags, r["CR-1"].otd_before, r["CR-1"].otd_after) == (5, 0, 60.0, 60.0)
+
+
+def test_open_shipments_fill_quiet_days(fixture):
+    # Six journeys ship on 1 January; three arrive on the 3rd, then one on each of the 4th, 5th and 6th.
+    rows = [tuple(r)[1:] for r in analysis.open_shipments_by_day(order_lifecycle(fixture)).orderBy("day").collect()]
+    assert rows == [(6, 6, 0), (6, 0, 0), (3, 0, 3), (2, 0, 1), (1, 0, 1), (0, 0, 1)]

@@ -22,6 +22,7 @@ PURE = [
     "sla_breach_histogram", "rolling_otd_7day", "stage_funnel", "open_shipments_by_day",
     "approx_daily_distinct_shipments", "approx_transit_quantiles_by_lane", "repair_impact",
     "late_events", "penalty_leakage_by_carrier", "build_lanes",
+    "shipping_overcharge_by_carrier", "lane_promise_fit", "warehouse_stage_sla",
 ]
 
 
@@ -51,3 +52,8 @@ def test_event_pivot_aggregates_before_each_shuffle(spark, sf001):
     # Partial aggregation precedes both exchanges (per event, then per shipment).
     assert text.count("Exchange") >= 2
     assert text.count("HashAggregate") >= 4
+
+
+def test_journeys_are_read_once(spark, sf001):
+    for name in ("repair_impact", "open_shipments_by_day"):
+        assert plan_text(getattr(jobs, name)(spark, sf001)).count("shipments.parquet") == 1, name

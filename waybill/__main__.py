@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="as spark-submit set it unless given")
     parser.add_argument("--work", default=None, help="shared folder for outputs and checkpoints")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)

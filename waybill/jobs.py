@@ -125,6 +125,12 @@ def penalty_leakage_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return rules.penalty_leakage_by_carrier(_t(spark, folder).shipments)
 
 
+def shipping_overcharge_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping cost billed above the highest cost the rating rule allows, per carrier."""
+    t = _t(spark, folder)
+    return rules.shipping_overcharge_by_carrier(t.shipments, t.carriers, t.lanes)
+
+
 def unpivot_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """Lifecycle milestones back as stage events."""
     return rules.unpivot_milestones(_life(spark, folder))
@@ -242,7 +248,7 @@ def flag_repair_run(spark: SparkSession, folder: str) -> DataFrame:
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier, on-time rate of clean journeys before and after repair."""
     t = _t(spark, folder)
-    return analysis.repair_impact(_order_lifecycle(t), t.shipments)
+    return analysis.repair_impact(_order_lifecycle(t, repair_flags=False))
 
 
 # --- marts and refresh jobs -------------------------------------------------
@@ -375,6 +381,16 @@ def carrier_warehouse_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.carrier_warehouse_matrix(_life(spark, folder))
 
 
+def lane_promise_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lane and carrier, whether the lane's baseline transit allows the promise."""
+    return analysis.lane_promise_fit(_life(spark, folder))
+
+
+def warehouse_stage_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse, journeys picked, packed and handed over within target hours."""
+    return analysis.warehouse_stage_sla(_life(spark, folder))
+
+
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, revenue, on-time rate and penalties per product category."""
     return analysis.category_performance(_life(spark, folder))
@@ -435,7 +451,7 @@ def approx_dwell_quantiles_by_warehouse(spark: SparkSession, folder: str) -> Dat
 
 def sampled_carrier_otd(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled on-time estimate per carrier with a 95% margin."""
-    return approx.sampled_carrier_otd(_life(spark, folder))
+    return approx.sampled_carrier_otd(_t(spark, folder))
 
 
 def delay_effect_decomposition(spark: SparkSession, folder: str) -> DataFrame:

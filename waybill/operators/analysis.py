@@ -18,6 +18,7 @@ from waybill.functions.timecalc import MICROS_PER_DAY, MICROS_PER_HOUR, micros_b
 from waybill.operators.dedupe import dedupe_orders
 from waybill.operators.lifecycle import with_micros
 from waybill.operators.marts import mean_days, mean_hours, otd_pct
+from waybill.operators.repair import repair_on_time_flag
 
 _WIDE = "decimal(38,0)"
 
@@ -132,24 +133,24 @@ def open_shipments_by_day(life: DataFrame) -> DataFrame:
     A journey counts on day d when it was shipped before the midnight that
     ends d and delivered at or after it.  Lifecycle journeys are delivered
     after they ship, so that is (shipped on or before d) minus (delivered on
-    or before d): two running sums over a calendar of the covered days.
+    or before d): a running sum over one row per day.
     """
-    shipped = life.groupBy(F.col("shipped_ts").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("shipped_on_day"))
-    delivered = life.groupBy(F.col("delivered_ts").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("delivered_on_day"))
-    bounds = life.agg(F.min(F.col("shipped_ts").cast("date")).alias("lo"),
-                      F.max(F.col("delivered_ts").cast("date")).alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("day"))
-    days = (calendar.join(shipped, "day", "left").join(delivered, "day", "left")
-            .fillna(0, ["shipped_on_day", "delivered_on_day"]))
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = F.array(*[
+        F.struct(F.col(ts).cast("date").alias("day"), F.lit(out).alias("shipped"), F.lit(1 - out).alias("delivered"))
+        for ts, out in (("shipped_ts", 1), ("delivered_ts", 0))])
+    counts = life.select(F.inline(ends)).groupBy("day").agg(
+        F.sum("shipped").alias("shipped"), F.sum("delivered").alias("delivered"))
+    by_day = Window.orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = counts.select("*", F.sum(F.col("shipped") - F.col("delivered")).over(upto).alias("in_transit"),
+                         F.lead("day").over(by_day).alias("next"))
+    # A day without handovers or deliveries repeats the count of the day before.
+    until_next = F.sequence("day", F.coalesce(F.date_sub("next", 1), "day"))
+    days = days.select("in_transit", "shipped", "delivered", F.posexplode(until_next).alias("gap", "day"))
     return days.select(
-        "day",
-        (F.sum("shipped_on_day").over(upto) - F.sum("delivered_on_day").over(upto))
-        .cast("bigint").alias("in_transit"),
-        F.col("shipped_on_day").cast("bigint"), F.col("delivered_on_day").cast("bigint"))
+        "day", F.col("in_transit").cast("bigint"),
+        *[F.when(F.col("gap") == 0, F.col(c)).otherwise(0).cast("bigint").alias(f"{c}_on_day")
+          for c in ("shipped", "delivered")])
 
 
 def stage_funnel(shipments: DataFrame, orders: DataFrame, events: DataFrame,
@@ -170,10 +171,46 @@ def stage_funnel(shipments: DataFrame, orders: DataFrame, events: DataFrame,
           for s in stages])
 
 
-def repair_impact(life: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Per carrier, on-time rate of clean journeys before and after flag repair."""
-    stored = shipments.select("shipment_id", F.col("on_time_flag").alias("_stored"))
-    rows = life.select("shipment_id", "carrier_id", "on_time_flag").join(stored, "shipment_id")
+def lane_promise_fit(life: DataFrame) -> DataFrame:
+    """Per lane and carrier, deliveries within the promise against the lane's baseline transit.
+
+    ``slack_days`` is what the promise leaves for handling; below zero the
+    baseline alone breaks the promise, which is then ``unattainable``.
+    """
+    punctual = F.count_if(F.col("actual_delivery_ts") <= F.col("promised_delivery_ts"))
+    slack = (F.col("sla_days") - F.col("baseline_transit_days")).cast("decimal(13,2)")
+    return life.where(F.col("sla_days").isNotNull()).groupBy("lane_id", "carrier_id").agg(
+        F.max("baseline_transit_days").alias("baseline_transit_days"), F.max("sla_days").alias("sla_days"),
+        F.count(F.lit(1)).cast("bigint").alias("shipments"),
+        round_ratio(punctual * 100, F.count(F.lit(1)), 2).alias("within_promise_pct"),
+    ).withColumn("slack_days", slack).withColumn("unattainable", F.col("slack_days") < 0)
+
+
+def warehouse_stage_sla(life: DataFrame, pick: float = 10, pack: float = 6, handover: float = 12) -> DataFrame:
+    """Per warehouse, the share of journeys whose stages finish within a target number of hours.
+
+    A journey counts for a stage when both of its times are known, and for
+    ``all_pct`` when all four are.
+    """
+    targets = {"pick": pick, "pack": pack, "handover": handover}
+    within = {name: micros_between(start, end) <= round(targets[name] * MICROS_PER_HOUR)
+              for name, start, end in (("pick", "ordered_ts", "picked_ts"), ("pack", "picked_ts", "packed_ts"),
+                                       ("handover", "packed_ts", "shipped_ts"))}
+    known = within["pick"].isNotNull() & within["pack"].isNotNull() & within["handover"].isNotNull()
+    within["all"] = F.when(known, within["pick"] & within["pack"] & within["handover"])
+    return life.groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("shipments"),
+        *[round_ratio(F.count_if(ok) * 100, F.count(ok), 2).alias(f"{name}_pct") for name, ok in within.items()])
+
+
+def repair_impact(life: DataFrame) -> DataFrame:
+    """Per carrier, on-time rate of clean journeys before and after flag repair.
+
+    ``life`` holds the flags as stored.
+    """
+    rows = repair_on_time_flag(life.select(
+        "carrier_id", "on_time_flag", F.col("on_time_flag").alias("_stored"),
+        "actual_delivery_ts", "promised_delivery_ts"))
     return rows.groupBy("carrier_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("shipments"),
         F.count_if(~F.col("_stored").eqNullSafe(F.col("on_time_flag"))).cast("bigint")

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.lifecycle import drop_orphan_events, order_lifecycle
+from waybill.session import checkpointed
+from waybill.sources.tables import Tables
+
 
 def approx_daily_distinct_shipments(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per scan date: exact event rows and approximate distinct shipments scanned.
@@ -42,11 +46,17 @@ def approx_dwell_quantiles_by_warehouse(life: DataFrame, accuracy: int = 10_000)
         F.col("_q")[0].alias("p50_dwell_hours"), F.col("_q")[1].alias("p90_dwell_hours"))
 
 
-def sampled_carrier_otd(life: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+def sampled_carrier_otd(t: Tables, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Each carrier's on-time rate estimated from a Bernoulli sample of journeys,
-    with a 95% normal-approximation margin."""
-    sample = life.where(F.col("carrier_id").isNotNull()).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    with a 95% normal-approximation margin.
+
+    Shipments are sampled before anything is joined, so only their own scans
+    are aggregated into journeys.
+    """
+    chosen = checkpointed(t.shipments.where(F.col("carrier_id").isNotNull()).sample(
+        withReplacement=False, fraction=fraction, seed=seed))
+    sample = order_lifecycle(t.replace(
+        shipments=chosen, stage_events=drop_orphan_events(t.stage_events, chosen)))
     agg = sample.groupBy("carrier_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("sampled"),
         (F.avg(F.col("on_time_flag").cast("double")) * 100).alias("est_otd_pct"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -71,15 +71,16 @@ def delay_effect_decomposition(life: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-CATEGORICAL = ("carrier_id", "lane_id", "warehouse_id", "dest_region", "product_category")
+CATEGORICAL = ("carrier_id", "lane_id", "warehouse_id", "dest_region")
+CATEGORY_FEATURES = 256
 
 
 def order_time_features(df: DataFrame) -> DataFrame:
     """Features known when the order is placed.
 
     Category text is trimmed and lower-cased so that case and spacing
-    variants share one level, which keeps the encoded width bounded by the
-    real category count.
+    variants share one level.  It is free text, so it is hashed into a fixed
+    number of features, whatever the number of distinct values.
     """
     return df.withColumns({
         "product_category": F.lower(F.trim(F.col("product_category"))),
@@ -94,14 +95,15 @@ def order_time_features(df: DataFrame) -> DataFrame:
 
 
 def _encoder(categoricals: list[str], numeric: list[str]):
-    """One indexer and one encoder over all categorical columns (one pass each)."""
+    """One indexer and one encoder over all identifiers (one pass each), and the hashed category."""
     indexed = [f"{c}_ix" for c in categoricals]
     encoded = [f"{c}_oh" for c in categoricals]
     return [
         StringIndexer(inputCols=categoricals, outputCols=indexed, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
-        VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
+        FeatureHasher(inputCols=["product_category"], outputCol="category_features", numFeatures=CATEGORY_FEATURES),
+        VectorAssembler(inputCols=encoded + ["category_features"] + numeric, outputCol="features", handleInvalid="keep"),
     ]
 
 

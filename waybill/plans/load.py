@@ -1,7 +1,7 @@
 """Loading the six base tables: full refresh with a gate, or with quarantine.
 
 ``full_refresh_load`` checks every declared constraint on the candidate
-tables (orders deduplicated first) and writes all six only when every count
+tables (orders deduplicated first) and publishes all six only when every count
 is zero, so a bad delivery leaves the previous tables untouched.
 ``quarantine_load`` instead accepts the rows that pass and sets the others
 aside with the first reason they fail.
@@ -64,18 +64,17 @@ def full_refresh_load(t: Tables, out_folder: str) -> DataFrame:
     """Deduplicate orders, check all constraints, and replace the six base
     tables below ``out_folder`` only if every check counts zero.
 
-    The constraint report is materialised once and returned.  The new tables
-    go to a fresh run folder that is committed only after all six are
-    written; readers use the latest committed run.
+    The new tables are written once, to a fresh run folder, and that copy is
+    checked.  It is committed only if clean; readers use the latest committed
+    run.  Returns the constraint report.
     """
     spark = t.shipments.sparkSession
-    candidate = t.replace(shop_orders=dedupe_orders(t.shop_orders))
-    report = spark.createDataFrame(constraint_report(candidate).collect(),
+    run_id = new_run_id()
+    folder = run_folder(out_folder, run_id)
+    write_tables(t.replace(shop_orders=dedupe_orders(t.shop_orders)), folder)
+    report = spark.createDataFrame(constraint_report(read_tables(spark, folder)).collect(),
                                    "table_name string, column_name string, rule string, bad_rows bigint")
     if report.where(F.col("bad_rows") != 0).isEmpty():
-        run_id = new_run_id()
-        folder = run_folder(out_folder, run_id)
-        write_tables(candidate, folder)
         commit(spark, out_folder, run_id, {name: table_path(folder, name) for name in BASE_TABLES})
     return report
 
@@ -126,23 +125,20 @@ def quarantine_split(t: Tables, checkpoint: bool = True) -> dict[str, DataFrame]
     References are checked against accepted parents only, in dependency
     order: warehouses, then carriers and lanes, then orders, then shipments.
     """
+    cut = checkpointed if checkpoint else lambda df: df
     tagged: dict[str, DataFrame] = {}
     for name in BASE_TABLES:
-        df = t.get(name).withColumn("_rid", F.monotonically_increasing_id())
-        if checkpoint:
-            # Row ids must not change if a partition is recomputed.
-            df = checkpointed(df)
-        tagged[name] = _mark_duplicates(name, _first_reason(name, df))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        parents = tagged[parent].where(F.col("_reason").isNull()).select(
-            F.col(pcol).alias("_pk")).distinct()
-        c = tagged[child]
-        joined = c.join(parents, c[col] == parents["_pk"], "left")
-        dangling = F.col(col).isNotNull() & F.col("_pk").isNull()
-        tagged[child] = joined.withColumn("_reason", F.coalesce(
-            F.col("_reason"), F.when(dangling, F.lit("foreign_key")))).drop("_pk")
-        if checkpoint:
-            tagged[child] = checkpointed(tagged[child])
+        # Row ids must not change if a partition is recomputed.
+        rows = cut(t.get(name).withColumn("_rid", F.monotonically_increasing_id()))
+        rows = _mark_duplicates(name, _first_reason(name, rows))
+        for child, col, parent, pcol in FOREIGN_KEYS:
+            if child != name:
+                continue
+            parents = tagged[parent].where(F.col("_reason").isNull()).select(F.col(pcol).alias("_pk")).distinct()
+            dangling = F.col(col).isNotNull() & F.col("_pk").isNull()
+            rows = rows.join(parents, rows[col] == parents["_pk"], "left").withColumn("_reason", F.coalesce(
+                F.col("_reason"), F.when(dangling, F.lit("foreign_key")))).drop("_pk")
+        tagged[name] = cut(rows)
     return tagged
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.numeric import round_ratio
@@ -57,27 +57,25 @@ def write_marts(life: DataFrame, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(paths[name]) for name in MARTS}
 
 
-def materialize_marts(life: DataFrame, out_folder: str) -> dict[str, DataFrame]:
-    """Persist the lifecycle while the four marts are written, replacing earlier marts."""
-    cached = life.persist()
-    try:
-        return write_marts(cached, out_folder)
-    finally:
-        cached.unpersist()
-
-
 def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
     """One row per mart with its row count."""
     return output_counts(marts, "mart", "rows")
 
 
-def kpi_marts_refresh(t: Tables, out_folder: str) -> DataFrame:
-    """Evaluate the lifecycle once, store it, rebuild the four marts from the
-    stored copy (replacing earlier ones) and report each mart's rows."""
+def kpi_marts_refresh(t: Tables, out_root: str) -> DataFrame:
+    """Evaluate the lifecycle once, store it, build the four marts from the
+    stored copy and report each mart's rows.
+
+    The five tables are one run below ``out_root``, committed together, so
+    readers never see new marts beside old ones.
+    """
     spark = t.shipments.sparkSession
-    life_path = f"{out_folder.rstrip('/')}/order_lifecycle"
-    order_lifecycle(t).write.mode("overwrite").parquet(life_path)
-    return mart_row_counts(write_marts(spark.read.parquet(life_path), out_folder))
+    run_id = new_run_id()
+    folder = run_folder(out_root, run_id)
+    order_lifecycle(t).write.parquet(f"{folder}/order_lifecycle")
+    marts = write_marts(spark.read.parquet(f"{folder}/order_lifecycle"), folder)
+    commit(spark, out_root, run_id, ["order_lifecycle", *MARTS])
+    return mart_row_counts(marts)
 
 
 def nightly_refresh(spark: SparkSession, in_folder: str, out_folder: str,
@@ -159,10 +157,13 @@ def incremental_daily_refresh(t_all: Tables, new_events: DataFrame, store_root:
 
     The stored mart lives in committed run folders below ``store_root``; each
     merge writes a new run and commits it, so a repeated load gives the same
-    rows and readers never see a half-merged mart.
+    rows and readers never see a half-merged mart.  Without a stored mart the
+    whole mart is built.
     """
     spark = t_all.shipments.sparkSession
     current = latest_run(spark, store_root)
+    if current is None:
+        return store_daily_mart(t_all, store_root)
     stored = spark.read.parquet(f"{run_folder(store_root, current)}/mart_kpi_daily")
     dates = touched_order_dates(t_all, new_events)
     dates = checkpointed(dates)
@@ -186,7 +187,7 @@ def store_daily_mart(t: Tables, store_root: str) -> DataFrame:
 
 # --- dashboard data model ---------------------------------------------------
 
-# Conditional-colour thresholds for on-time percentages and dwell gaps.
+# Conditional-colour thresholds for on-time percentages.
 OTD_GOOD, OTD_POOR = 90.0, 60.0
 
 
@@ -196,9 +197,19 @@ def otd_colour(col: str) -> F.Column:
             .when(F.col(col) >= OTD_POOR, "amber").otherwise("red"))
 
 
-def dashboard_datasets(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def colour_among(col: str, worst=F.max) -> F.Column:
+    """Red for the worst value of all rows, amber for others worse than their mean, else green."""
+    sign = 1 if worst is F.max else -1
+    everything = Window.partitionBy()
+    above_mean = (F.col(col) - F.avg(col).over(everything)) * sign > 0
+    return (F.when(F.col(col).isNull(), F.lit(None))
+            .when(above_mean & (F.col(col) == worst(col).over(everything)), "red")
+            .when(above_mean, "amber").otherwise("green"))
+
+
+def dashboard_datasets(marts: dict[str, DataFrame], life: DataFrame) -> dict[str, DataFrame]:
     """Every card, chart and conditional colour of the three report pages,
-    computed from the stored marts.
+    computed from the stored marts and the lifecycle stored beside them.
 
     Executive page: headline cards and the monthly trend line.  Operations
     page: warehouse bottlenecks with dwell against the fleet and the worst
@@ -226,7 +237,12 @@ def dashboard_datasets(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "cards": cards,
         "monthly_trend": findings.monthly_otd_trend(daily).withColumn("otd_colour", otd_colour("otd_pct")),
-        "warehouse_bottleneck": bottleneck.withColumn("otd_colour", otd_colour("on_time_pct")),
+        "warehouse_bottleneck": bottleneck.withColumns({
+            "dwell_colour": colour_among("avg_dwell_hours"),
+            "otd_colour": colour_among("on_time_pct", F.min),
+            "fulfilment_colour": colour_among("avg_total_fulfilment_days")}),
+        "warehouse_vs_fleet": findings.warehouse_vs_fleet(life).withColumn(
+            "dwell_colour", colour_among("dwell_gap_pct")),
         "worst_warehouse_by_metric": findings.worst_warehouse_by_metric(warehouse),
         "top_penalty_warehouses": findings.top_penalty_warehouses(warehouse),
         "carrier_scorecard": findings.carrier_scorecard(carrier).withColumn("otd_colour", otd_colour("otd_pct")),
@@ -239,10 +255,10 @@ def dashboard_datasets(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_dataset_refresh(spark: SparkSession, marts_folder: str, out_root: str) -> DataFrame:
-    """Rebuild the dashboard data model from stored marts as one committed run."""
-    marts = {name: spark.read.parquet(f"{marts_folder.rstrip('/')}/{name}") for name in MARTS}
-    data = dashboard_datasets(marts)
+def dashboard_dataset_refresh(spark: SparkSession, marts_root: str, out_root: str) -> DataFrame:
+    """Rebuild the dashboard data model from the latest committed marts as one committed run."""
+    stored = {name: spark.read.parquet(path) for name, path in output_paths(spark, marts_root).items()}
+    data = dashboard_datasets(stored, stored["order_lifecycle"])
     run_id = new_run_id()
     folder = run_folder(out_root, run_id)
     for name, df in data.items():

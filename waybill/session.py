@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +42,18 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", app: str = "waybill",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "waybill",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Master and shuffle partitions stay as ``spark-submit`` set them unless given.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -73,7 +78,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         path = fallback
