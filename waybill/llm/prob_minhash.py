@@ -14,7 +14,6 @@ from waybill.llm.text import WordHashes, batch_of, mix, rows_in_blocks, run_hash
 
 SHINGLE, BANDS, BAND_ROWS = 5, 28, 5
 SIMILARITY = 0.8
-LEADERS = 3  # turns in which the texts of a bucket meet one of them
 
 
 def signatures(elements: list[np.ndarray], weights: list[np.ndarray], size: int) -> np.ndarray:
@@ -86,29 +85,60 @@ def _shingle_sets(batches):
         yield batch_of(schema, **{ROW: batch.column(ROW), "shingles": sets})
 
 
-def _similar(similarity: float):
-    def keep(batches):
-        for batch in rows_in_blocks(batches, 1 << 22):
-            good = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                least = similarity * max(len(x), len(y)) <= min(len(x), len(y))
-                shared = len(np.intersect1d(x, y, assume_unique=True)) if least else 0
-                good.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _shared(batches):
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("similarity", pa.float64())])
+    for batch in rows_in_blocks(batches, 1 << 22):
+        sets = [[np.frombuffer(v, np.uint32) for v in batch.column(c).to_pylist()] for c in ("x", "y")]
+        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
+        either = np.array([len(x) + len(y) for x, y in zip(*sets)]) - shared
+        yield batch_of(schema, a=batch.column("a"), b=batch.column("b"), shared=shared, similarity=shared / either)
 
-    return keep
 
+def _runs(batches):
+    schema = pa.schema([("node", pa.int64()), ("shingle", pa.int64())])
+    hashes = WordHashes()
+    for batch in rows_in_blocks(batches, 1 << 21):
+        for node, text in zip(batch.column(ROW).to_pylist(), batch.column("text").to_pylist()):
+            values = np.unique(shingles(hashes, text)).astype(np.int64)
+            yield batch_of(schema, node=np.full(len(values), node), shingle=values)
 
-def _verified(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of row numbers whose texts share enough of their shingles."""
-    pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias(ROW)).distinct()
-    sets = stored(documents.join(needed, ROW, "left_semi").select(ROW, "text")
-                  .mapInArrow(_shingle_sets, f"{ROW} long, shingles binary"), "shingles")
+
+def _with_sizes(held: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """``held`` with ``size``, the number of each text's shingles, and ``common``, those that other texts in it have too."""
+    nodes = stored(held.select(F.col("node").alias(ROW)).distinct(), "nodes")
+    alone = (documents.join(nodes, ROW, "left_semi").mapInArrow(_runs, "node long, shingle long")
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias(ROW)).where("n = 1")
+             .groupBy(ROW).agg(F.count("*").alias("alone")))
+    size = F.octet_length("shingles") / 4
+    sizes = sets.join(nodes, ROW, "left_semi").join(alone, ROW, "left").select(
+        F.col(ROW).alias("node"), size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("common"))
+    return held.join(stored(sizes, "sizes"), "node")
+
+
+def _classed(held: DataFrame, classes: DataFrame) -> DataFrame:
+    """``held`` with the class that each text is in so far."""
+    return held.drop("component").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _mixed(held: DataFrame) -> DataFrame:
+    """The texts of those buckets whose texts are in more than one class."""
+    mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return held.join(mixed.where("low <> high").select("bucket"), "bucket")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each distinct pair of row numbers with the number and share of the shingles that both texts have."""
+    pairs = stored(pairs.distinct(), "pairs")
     return stored(pairs.join(sets.select(F.col(ROW).alias("a"), F.col("shingles").alias("x")), "a")
                   .join(sets.select(F.col(ROW).alias("b"), F.col("shingles").alias("y")), "b")
-                  .mapInArrow(_similar(similarity), "a long, b long"), "similar")
+                  .mapInArrow(_shared, "a long, b long, shared long, similarity double"), "compared")
+
+
+def _with_leader(held: DataFrame, order) -> DataFrame:
+    """``held`` with the row number and class of the bucket's first text by ``order``."""
+    first = held.groupBy("bucket").agg(F.min(F.struct(
+        order.alias("order"), F.col("node").alias("leader"), F.col("component").alias("own"))).alias("first"))
+    return held.join(first.select("bucket", "first.leader", "first.own"), "bucket").where("node <> leader")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -118,8 +148,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     of five lower-case words are shared; linked texts, directly or over
     others, form a class.  Texts with the same words are one text from the
     start.  The others meet in the buckets of their signature's bands: first
-    with one text of the bucket after another, which joins most of a large
-    group without pairing all of it, then with those in other classes.
+    with two texts of the bucket, which joins most of a large group without
+    pairing all of it, then with those in other classes that they can share
+    enough with.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     A null text and one without words are a class of their own.  Returns one
@@ -137,25 +168,36 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                      .select(F.explode("bands").alias("bucket"), F.col(ROW).alias("node")), "buckets")
     several = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     held = stored(buckets.join(several, "bucket").select("bucket", "node", F.col("node").alias("component")), "shared")
-    links = classes = None
-    for turn in range(LEADERS + 1):
-        # Each turn another text of a bucket meets those of the bucket's other
-        # classes; in the last one, all that are still in different classes meet.
-        if turn < LEADERS:
-            leaders = held.groupBy("bucket").agg(F.min(F.struct(
-                F.xxhash64("node", F.lit(turn)), F.col("node").alias("a"), F.col("component").alias("own"))).alias("first"))
-            met = held.join(leaders, "bucket").where("component <> first.own").select("first.a", F.col("node").alias("b"))
-        else:
-            met = held.alias("l").join(held.alias("r"), F.expr("l.bucket = r.bucket AND l.component < r.component")
-                                       ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        found = _verified(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                          rows, similarity)
-        links = found if links is None else links.unionByName(found)
-        classes = stored(components(links), "classes")
-        held = held.drop("component").join(classes, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        held = stored(held.join(mixed.where("low <> high"), "bucket").select("bucket", "node", "component"), "mixed")
+    sets = stored(rows.join(held.select(F.col("node").alias(ROW)).distinct(), ROW, "left_semi")
+                  .mapInArrow(_shingle_sets, f"{ROW} long, shingles binary"), "shingles")
+    # First each bucket's texts meet any one of them, which joins most of a large group.
+    met = _with_leader(held, F.xxhash64("node")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    links = _compared(met, sets).where(F.col("similarity") >= similarity).select("a", "b")
+    held = _with_sizes(stored(_mixed(_classed(held, stored(components(links), "classes"))), "mixed"), rows, sets)
+
+    # Two texts share at most what either has in common with any other text, so
+    # one that has too little in common even for the bucket's smallest text is done.
+    enough = lambda shared, x, y: shared * (1 + 1 / similarity) >= x + y - 0.001
+    smallest = held.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    held = stored(_mixed(held.join(smallest, "bucket").where(
+        enough(F.col("common"), F.col("size"), F.col("smallest"))).drop("smallest")), "open")
+
+    # The others meet the text that has most in common with others, the middle of its group.
+    held = stored(_with_leader(held, -F.col("common") / F.col("size")), "led")
+    met = _compared(held.select(F.col("leader").alias("a"), F.col("node").alias("b")), sets)
+    links = links.unionByName(met.where(F.col("similarity") >= similarity).select("a", "b"))
+    held = held.join(met.select(F.col("a").alias("leader"), F.col("b").alias("node"), "shared"), ["leader", "node"])
+    held = stored(_mixed(_classed(held, stored(components(links), "classes"))), "mixed")
+
+    # What two texts share lies either in the middle text or outside it, which
+    # rules out most pairs of a group whose texts differ from it in their own ways.
+    inside = F.least("l.shared", "r.shared")
+    outside = F.least(F.col("l.common") - F.col("l.shared"), F.col("r.common") - F.col("r.shared"))
+    met = held.alias("l").join(held.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (
+        F.col("l.component") < F.col("r.component")) & enough(inside + outside, F.col("l.size"), F.col("r.size")))
+    met = _compared(met.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")), sets)
+    links = links.unionByName(met.where(F.col("similarity") >= similarity).select("a", "b"))
+    classes = stored(components(links), "classes")
     grouped = (rows.select(ROW, "doc_id").join(member, ROW)
                .join(classes.withColumnRenamed("node", "text_row"), "text_row", "left")
                .select(ROW, "doc_id", F.coalesce("component", "text_row").alias("component")))
