@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import ROW, numbered, stored
+from waybill.llm.tables import ROW, stored, with_row
 from waybill.llm.text import batch_of, rows_in_blocks, token_ids, vocabulary_path
 
 BACKOFF = 0.4
@@ -103,7 +103,7 @@ def backoff_scores(documents: DataFrame, vocabulary: str | None = None, frequent
     sum of natural logarithms) and ``mean_log_score``, null for a text without tokens.
     """
     spark = documents.sparkSession
-    rows = numbered(documents.select(F.col("doc_id").cast("long"), "text"))
+    rows = with_row(documents.select(F.col("doc_id").cast("long"), "text"))
     tokens = stored(rows.mapInArrow(_encode(vocabulary or vocabulary_path()), f"{ROW} long, doc_id long, ids binary"),
                     "tokens")
     counts = stored(tokens.select("ids").mapInArrow(_count, "ngram long, n long")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import ROW, numbered, stored
+from waybill.llm.tables import ROW, numbered, stored, with_row
 from waybill.llm.text import batch_of, rows_in_blocks
 
 SHORTEST, LONGEST = 4096, 65536  # bytes of a chunk; the last one may be shorter
@@ -86,7 +86,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text
     after replacement).  An empty table gives an empty result.
     """
-    rows = numbered(documents.select(F.col("doc_id").cast("long"), "text"))
+    return _marked(with_row(documents.select(F.col("doc_id").cast("long"), "text")))
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    """:func:`exact_duplicates` of numbered rows, which are read once."""
     prints = stored(rows.mapInArrow(
         _fingerprints, f"{ROW} long, doc_id long, text_sha256 string, chunks array<binary>"), "chunks")
     used = prints.select(ROW, F.posexplode("chunks").alias("position", "digest"))
@@ -106,5 +110,5 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents``, with all their columns, without the copies that :func:`exact_duplicates` finds."""
     documents = numbered(documents)
-    copies = exact_duplicates(documents.drop(ROW)).where("NOT kept").select(ROW)
+    copies = _marked(documents.select(ROW, F.col("doc_id").cast("long"), "text")).where("NOT kept").select(ROW)
     return documents.join(copies, ROW, "left_anti").drop(ROW)

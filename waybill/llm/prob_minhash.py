@@ -158,7 +158,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     ``doc_id`` in the class), ``class_size`` and ``kept``, true for one row
     of each class, the one with the smallest id.
     """
-    rows = numbered(documents.select(F.col("doc_id").cast("long"), "text"))
+    return _classes(numbered(documents.select(F.col("doc_id").cast("long"), "text")), similarity)
+
+
+def _classes(rows: DataFrame, similarity: float) -> DataFrame:
+    """:func:`near_duplicates` of rows with stored numbers."""
     prints = stored(rows.select(ROW, "text").mapInArrow(
         _sign, f"{ROW} long, content binary, bands array<long>"), "signatures")
     texts = prints.where("content IS NOT NULL").groupBy("content").agg(F.min(ROW).alias("text_row"))
@@ -212,5 +216,5 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents``, with all their columns, with one document of each class of near-duplicates."""
     documents = numbered(documents)
-    copies = near_duplicates(documents.drop(ROW), similarity).where("NOT kept").select(ROW)
+    copies = _classes(documents.select(ROW, F.col("doc_id").cast("long"), "text"), similarity).where("NOT kept").select(ROW)
     return documents.join(copies, ROW, "left_anti").drop(ROW)

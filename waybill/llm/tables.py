@@ -27,14 +27,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a unique number per row in the column ``ROW``.
+def with_row(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number per row in the column ``ROW``, for a frame that is evaluated only once.
 
-    The number is the partition and the position in it, so a frame read from
-    files gives each row the same number every time it is evaluated.  The
-    partitions of a frame behind a shuffle may differ from one evaluation to
-    the next, so such a frame is stored first.
+    The number is the partition and the position in it.  Both may differ at
+    the next evaluation, as files are split by the cores that Spark has then.
     """
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        df = stored(df, "numbered")
     return df.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number per row in the column ``ROW``, stored so that every row keeps its number."""
+    return stored(with_row(df), "numbered")
