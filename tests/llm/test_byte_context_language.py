@@ -1,11 +1,12 @@
 """Language identification: exact code lengths, held-out accuracy and odd rows."""
 
+import random
 from math import log2
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from waybill.llm.byte_context_language import (ORDER, SEGMENT, START, drop_unknown_language, freeze, learn,
+from waybill.llm.byte_context_language import (ORDER, SEGMENT, START, drop_unknown_language, freeze, held_out, learn,
                                                ngram_codes, predict_languages, text_bytes)
 
 
@@ -87,5 +88,21 @@ def test_empty_table_and_no_labels(spark):
     assert [r.lang_pred for r in predict_languages(unlabelled).collect()] == ["und"]
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    unlabelled = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(["some words", "слова", "12 !", None])],
+                                       SCHEMA)
+    assert sorted(r.doc_id for r in drop_unknown_language(unlabelled).collect()) == [0, 1]
+
+
+def test_noise_made_of_letters_goes_and_clean_texts_stay(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    draw = random.Random(3)
+    noise = [(-i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), None) for i in range(1, 41)]  # made up
+    kept = drop_unknown_language(documents.unionByName(spark.createDataFrame(noise, documents.schema)))
+    clean = documents.where(held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}")).count()
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.where(held_out(F.col("doc_id"))).count() == clean > 0
+
+
 def test_text_bytes():
     assert text_bytes(" Ab\n\tC ") == b"ab c" and text_bytes(None) == b""

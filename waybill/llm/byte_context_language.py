@@ -22,6 +22,8 @@ from waybill.llm.text import batch_of, rows_in_blocks
 ORDER = 5  # bytes in the longest n-gram: a context of four and the byte it predicts
 SEGMENT = 1 << 20  # bytes scored at a time
 UNKNOWN = "und"
+LIMIT, SLACK = 8, 64  # bits a byte, and in addition, that a text in a known language takes at most
+ENOUGH = 500_000  # a model of fewer bytes cannot tell noise from words it has not met
 LETTER = re.compile(r"[^\W\d_]")
 START = b" " * (ORDER - 1)  # stands before the first byte of a text
 
@@ -65,6 +67,7 @@ class ByteModel:
     bits: np.ndarray     # by slot and language: code length of the n-gram's last byte after the others
     escapes: np.ndarray  # by slot and language: cost of leaving the n-gram as a context
     unseen: np.ndarray   # by language: code length of a byte that was never learned
+    learned: int         # bytes that the model was made from
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The slot of each n-gram, or -1."""
@@ -183,7 +186,8 @@ def freeze(languages: list[str], language: np.ndarray, ngrams: np.ndarray, uses:
         slots[left] = (slots[left] + 1) & (size - 1)
     by_slot = np.zeros((2, size, len(languages)), np.float32)
     by_slot[0, slots], by_slot[1, slots] = bits, escapes
-    return ByteModel(languages, table, by_slot[0], by_slot[1], unseen.astype(np.float32))
+    return ByteModel(languages, table, by_slot[0], by_slot[1], unseen.astype(np.float32),
+                     int(uses[ngrams >> np.uint64(48) == 1].sum()))
 
 
 def learn(labelled: DataFrame, bytes_per_language: int = 500_000) -> ByteModel | None:
@@ -216,8 +220,9 @@ def predicted_language(model: ByteModel | None, text: Column, spark) -> Column:
     """A struct of ``lang_pred`` and ``score`` for each text.
 
     The score is the share of the chosen language when all are equally likely
-    beforehand.  A null text, one without letters, and any text when there is
-    no model give ``und`` and 0.
+    beforehand.  A null text, one without letters, one that takes more bits
+    under every language than its plain bytes, and any text when there is no
+    model give ``und`` and 0.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -230,7 +235,11 @@ def predicted_language(model: ByteModel | None, text: Column, spark) -> Column:
             rows = [i for i, t in enumerate(texts) if frozen and t and LETTER.search(t)]
             for start in range(0, len(rows), 256):
                 part = rows[start:start + 256]
-                lengths = frozen.code_lengths([text_bytes(texts[i]) for i in part])
+                data = [text_bytes(texts[i]) for i in part]
+                lengths = frozen.code_lengths(data)
+                if frozen.learned >= ENOUGH:
+                    known = lengths.min(axis=1) <= LIMIT * np.array([len(x) for x in data]) + SLACK
+                    part, lengths = np.array(part)[known], lengths[known]
                 best = lengths.min(axis=1, keepdims=True)
                 chosen[part] = np.array(frozen.languages, object)[lengths.argmin(axis=1)]
                 scores[part] = 1 / np.exp2(best - lengths).sum(axis=1)
@@ -253,7 +262,7 @@ def predict_languages(documents: DataFrame, bytes_per_language: int = 500_000) -
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``; other columns are
     ignored.  Returns one row per document: ``doc_id``, ``held_out``,
-    ``lang_pred`` (``und`` for a text that is null or has no letters) and ``score``.
+    ``lang_pred`` (``und`` for a text that is null, has no letters or is in no known language) and ``score``.
     """
     model = learn(documents.where(~held_out(F.col("doc_id"))), bytes_per_language)
     found = predicted_language(model, F.col("text"), documents.sparkSession)
@@ -262,7 +271,12 @@ def predict_languages(documents: DataFrame, bytes_per_language: int = 500_000) -
 
 
 def drop_unknown_language(documents: DataFrame, bytes_per_language: int = 500_000) -> DataFrame:
-    """``documents`` without the texts in which no language can be recognised."""
+    """``documents`` without the texts in which no language can be recognised.
+
+    When no document has a language to learn from, all texts with letters stay.
+    """
     model = learn(documents.where(~held_out(F.col("doc_id"))), bytes_per_language)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = predicted_language(model, F.col("text"), documents.sparkSession)
     return documents.where(found["lang_pred"] != UNKNOWN)
