@@ -54,6 +54,19 @@ def test_parts_join_to_the_text():
         assert "".join(line_windows(text)[0]) == text == "".join(sentence_spans(text)[0])
 
 
+@pytest.mark.parametrize("passage", [  # made-up passages, each inside a paragraph
+    "今天的天气非常好，我们一起去公园散步。孩子们在草地上玩得很高兴！",
+    "今日はとても天気がいいので公園へ行きました。子供たちは楽しく遊んでいます。",
+    "आज मौसम बहुत अच्छा है और हम बाग में जा रहे हैं। बच्चे घास पर खेल रहे हैं।",
+    "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะ เด็กๆเล่นกันอย่างสนุกสนานบนสนามหญ้า "])
+def test_passages_in_other_scripts_are_found(spark, passage):
+    one, two, three, four = (passage[0] * n + passage[-1] for n in range(1, 5))
+    texts = [one + passage + two, three + passage + four]
+    assert all("".join(sentence_spans(t)[0]) == t for t in texts)
+    rows = remove_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.text for r in rows.collect()} == {0: texts[0], 1: three + four}
+
+
 def test_overlapping_windows_are_merged(spark):
     text = "\n".join(["a", "b", "c", "d"])  # both windows of the second text occurred in the first
     rows = remove_repeated_lines(spark.createDataFrame([(1, text), (2, "x\n" + text + "\ny")], "doc_id long, text string")
