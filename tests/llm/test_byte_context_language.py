@@ -104,5 +104,17 @@ def test_noise_made_of_letters_goes_and_clean_texts_stay(spark, sf01):
     assert kept.where(held_out(F.col("doc_id"))).count() == clean > 0
 
 
+def test_every_language_fills_its_share(spark):
+    draw = random.Random(4)
+    text = lambda letters, n: " ".join("".join(draw.choices(letters, k=5)) for _ in range(n // 6))  # made up
+    copied = text("mnop", 30_000)
+    rows = [("long", text("abcd", 400_000)), ("other", text("efgh", 50_000))] + [("copies", copied)] * 40 + [
+        ("copies", text("qrst", 3_000)) for _ in range(10)]
+    model = learn(spark.createDataFrame(rows, "lang string, text string"), 60_000)
+    assert model.languages == ["copies", "long", "other"]
+    assert 50_000 + 60_000 + 30_000 < model.learned < 50_000 + 60_000 + 90_000
+    assert [model.code_lengths([t.encode()]).argmin() for t in ("qrst tsrq", "abcd dcba", "efgh hgfe")] == [0, 1, 2]
+
+
 def test_text_bytes():
     assert text_bytes(" Ab\n\tC ") == b"ab c" and text_bytes(None) == b""

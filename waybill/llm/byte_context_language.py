@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from waybill.llm.text import batch_of, rows_in_blocks
 
 ORDER = 5  # bytes in the longest n-gram: a context of four and the byte it predicts
 SEGMENT = 1 << 20  # bytes scored at a time
+SAMPLED = 2000  # characters that are sampled together
 UNKNOWN = "und"
 LIMIT, SLACK = 8, 64  # bits a byte, and in addition, that a text in a known language takes at most
 ENOUGH = 500_000  # a model of fewer bytes cannot tell noise from words it has not met
@@ -190,20 +193,50 @@ def freeze(languages: list[str], language: np.ndarray, ngrams: np.ndarray, uses:
                      int(uses[ngrams >> np.uint64(48) == 1].sum()))
 
 
+def _pieces(batches) -> Iterator[tuple[str, str, bytes, int]]:
+    """Language, text, bytes and hash of each piece of the labelled texts."""
+    for batch in rows_in_blocks(batches):
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            for start in range(0, len(text), SAMPLED):
+                piece = text[start:start + SAMPLED]
+                data = piece.encode("utf-8", "surrogatepass")
+                yield lang, piece, data, xxhash.xxh3_64_intdigest(data) >> 1
+
+
+_SIZE = pa.schema([("lang", pa.string()), ("piece", pa.int64()), ("size", pa.int64())])
+_SAMPLE = pa.schema([("lang", pa.string()), ("text", pa.string())])
+
+
+def _in_batches(schema: pa.Schema, rows: Iterator[tuple], size: int = 5000) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, size)):
+        yield batch_of(schema, **dict(zip(schema.names, map(list, zip(*part)))))
+
+
+def _piece_sizes(batches):
+    yield from _in_batches(_SIZE, ((lang, code, len(data)) for lang, _, data, code in _pieces(batches)))
+
+
+def _sampled(share: dict[str, float]):
+    def sample(batches):
+        yield from _in_batches(_SAMPLE, ((lang, piece) for lang, piece, _, code in _pieces(batches)
+                                         if code < share[lang] * (1 << 63)))
+    return sample
+
+
 def learn(labelled: DataFrame, bytes_per_language: int = 500_000) -> ByteModel | None:
     """Learn from rows with ``lang`` and ``text``, of each language about ``bytes_per_language`` bytes.
 
-    Languages with more text are sampled by a hash of the text, so the model
-    has the same size for any corpus.  Rows without a language or a text are
+    Languages with more text are sampled in distinct pieces, chosen by their hash, so the model
+    has the same size for any corpus, and neither long texts nor copies take the place of others.  Rows without a language or a text are
     left out.  None when no row is left.
     """
     labelled = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
+    sizes = (labelled.mapInArrow(_piece_sizes, "lang string, piece long, size long").distinct()
+             .groupBy("lang").agg(F.sum("size").alias("size")))
     languages = {r[0]: min(1.0, bytes_per_language / r[1]) for r in sizes.collect()}
     if not languages:
         return None
-    share = F.create_map(*[F.lit(x) for pair in sorted(languages.items()) for x in pair])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.mapInArrow(_sampled(languages), "lang string, text string").distinct()
     counts = (chosen.mapInArrow(_count_ngrams, "lang string, ngram long, uses long")
               .groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")).toPandas())
     if counts.empty:
