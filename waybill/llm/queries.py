@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm import (backoff_scoring, best_fit_packing, byte_context_language, chunk_recipes, histogram_packing,
-                         line_windows, prob_minhash, semantic_decontamination, sentence_spans)
+                         line_windows, prob_minhash, semantic_decontamination, sentence_spans, whitening)
 from waybill.llm.tables import ROW, read
 
 
@@ -53,3 +53,8 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return prob_minhash.near_duplicates(read(spark, folder, "documents")).drop(ROW)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components of the distinct ones."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
