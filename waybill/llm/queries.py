@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm import (backoff_scoring, best_fit_packing, byte_context_language, chunk_recipes, histogram_packing,
-                         line_windows, prob_minhash, semantic_decontamination, sentence_spans, whitening)
+                         line_windows, prob_minhash, semantic_decontamination, sentence_spans, signature_search, whitening)
 from waybill.llm.tables import ROW, read
 
 
@@ -58,3 +58,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the four main components of the distinct ones."""
     return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matching documents for every benchmark item."""
+    return signature_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
