@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from waybill.llm.signature_search import LEVELS, TermHashes, search
+from waybill.llm.signature_search import LEVELS, search, term_hashes
 
 SPLIT = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 DOCUMENTS = "doc_id long, text string, item_id string"
@@ -61,9 +61,9 @@ def test_empty_tables(spark):
 
 
 def test_terms_follow_the_character_rule():
-    hashes = TermHashes()
+    hashes = term_hashes()
     for text in ["", "Aß-b_c9 ÄÖ\x7f\x85 x", "a" * 9, "@[`{/:"]:
-        assert np.array_equal(hashes.of(text), [hashes[t.encode()] for t in terms(text)])
+        assert np.array_equal(hashes.in_text(text), [hashes[t.encode()] for t in terms(text)])
 
 
 def test_levels_ascend():

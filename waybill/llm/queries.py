@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm import (backoff_scoring, best_fit_packing, byte_context_language, chunk_recipes, histogram_packing,
-                         line_windows, prob_minhash, semantic_decontamination, sentence_spans, signature_search, whitening)
+                         line_windows, part_signatures, prob_minhash, semantic_decontamination, sentence_spans,
+                         signature_search, whitening)
 from waybill.llm.tables import ROW, read
 
 
@@ -63,3 +64,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matching documents for every benchmark item."""
     return signature_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of documents with similar word runs that each document belongs to."""
+    return part_signatures.similar_documents(read(spark, folder, "documents"))

@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import stored
-from waybill.llm.text import CACHE_ENTRIES, batch_of, mix, rows_in_blocks
+from waybill.llm.text import CACHE_ENTRIES, PartHashes, batch_of, mix, rows_in_blocks
 
-BITS, HASHES = 12, 4  # signature bits for each entry of a document, and those that one entry sets
+BITS = 16  # signature bits for each entry of a document
+FIRST, FURTHER = 8, 3  # bits that a term sets, and that each further entry of it sets
 BLOCK = 1 << 23  # bits of a block's matrix
 MOST = 4096  # documents in a block
 # Numbers of occurrences that have entries of their own: a term found five times has the entries 1, 2, 3 and 4.
@@ -32,26 +32,17 @@ ITEM_TERMS, ITEMS = 200_000, 1000  # terms and items that are searched for in on
 _FOLD = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
-class TermHashes(dict):
-    """64-bit hash of each term, remembered between texts."""
-
-    def __missing__(self, term: bytes) -> int:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        value = self[term] = xxhash.xxh3_64_intdigest(term)
-        return value
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Terms of a text: runs of ASCII letters, digits and all other characters beyond ASCII."""
-        found = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+def term_hashes() -> PartHashes:
+    """Hashes of terms: runs of ASCII letters, digits and all characters beyond ASCII."""
+    return PartHashes(_FOLD)
 
 
 def positions(terms: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
     """The signature positions, by term, of the entry for the term's ``level``."""
     first = mix(terms + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
     step = mix(first) | np.uint64(1)
-    return ((first[:, None] + step[:, None] * np.arange(HASHES, dtype=np.uint64)) % np.uint64(size)).astype(np.int64)
+    bits = np.arange(FURTHER if np.min(level, initial=1) else FIRST, dtype=np.uint64)
+    return ((first[:, None] + step[:, None] * bits) % np.uint64(size)).astype(np.int64)
 
 
 _BLOCKS = pa.schema([("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("slices", pa.binary()),
@@ -65,13 +56,14 @@ def _block(ids: list, lengths: list[int], terms: list[np.ndarray], counts: list[
     entry = np.repeat(np.concatenate(terms), levels)
     level = np.arange(len(entry)) - np.repeat(np.cumsum(levels) - levels, levels)
     bits = np.zeros((size, -(-len(ids) // 8) * 8), bool)
-    bits[positions(entry, level, size), document[:, None]] = True
+    for part in (level == 0, level > 0):
+        bits[positions(entry[part], level[part], size), document[part, None]] = True
     return {"ids": [ids], "lengths": [lengths], "slices": [np.packbits(bits, axis=1).tobytes()],
             "terms": [None], "uses": [None]}
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, open_, seen, held = TermHashes(), {}, [], 0
+    hashes, open_, seen, held = term_hashes(), {}, [], 0
 
     def frequencies():
         terms, at = np.unique(np.concatenate([s[0] for s in seen]), return_inverse=True)
@@ -81,7 +73,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows_in_blocks(batches):
         distinct = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            found = hashes.of(text)
+            found = hashes.in_text(text)
             if not len(found):
                 continue
             terms, counts = np.unique(found, return_counts=True)
@@ -223,10 +215,10 @@ def _exact(documents: DataFrame, wanted: DataFrame, shared) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("item", pa.int32()), ("score", pa.int64())])
 
     def score(batches):
-        hashes, queries = TermHashes(), shared.value
+        hashes, queries = term_hashes(), shared.value
         for batch in rows_in_blocks(batches):
             for doc_id, text, items in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "items"))):
-                found = hashes.of(text)
+                found = hashes.in_text(text)
                 terms, times = np.unique(found, return_counts=True)
                 _, term, at = np.intersect1d(queries.terms, terms, assume_unique=True, return_indices=True)
                 parts = queries.scores(term, times[at], np.int64(len(found)))
@@ -263,8 +255,8 @@ def search(documents: DataFrame, items: DataFrame, top: int = 10, index: Signatu
     result = spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     for number in range(passes):
         rows = chosen.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        hashes = TermHashes()
-        texts = [np.unique(hashes.of(r["text"])) for r in rows]
+        hashes = term_hashes()
+        texts = [np.unique(hashes.in_text(r["text"])) for r in rows]
         terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts])).astype(np.int64)
         asked = spark.createDataFrame([(t,) for t in terms.tolist()], "term long")
         frequency = {r[0] % (1 << 64): r[1] for r in index.frequencies.join(asked, "term").collect()}

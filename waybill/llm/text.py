@@ -30,6 +30,23 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class PartHashes(WordHashes):
+    """64-bit hashes of the parts of a text that ASCII white space separates once every byte is replaced by ``table``."""
+
+    def __init__(self, table: bytes):
+        super().__init__()
+        self.table = table
+
+    def __missing__(self, part: bytes) -> int:
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        value = self[part] = xxhash.xxh3_64_intdigest(part)
+        return value
+
+    def in_text(self, text: str | None) -> np.ndarray:
+        return self.of((text or "").encode("utf-8", "surrogatepass").translate(self.table).split())
+
+
 def words(text: str | None) -> list[str]:
     """Lower-case runs of letters, digits and underscores."""
     return WORD.findall(text.lower()) if text else []
