@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from waybill.llm import part_signatures
-from waybill.llm.part_signatures import bands, parities, similar_documents
+from waybill.llm.part_signatures import bands, folded, parities, similar_documents
 
 SHARE = Fraction(4, 5)
 
@@ -65,7 +65,7 @@ def test_similar_sets_share_a_signature():
                 continue
             a, b = part_signatures.part_signatures([one, both], SHARE)
             assert np.intersect1d(a, b).size, (size, len(other))
-            assert np.bitwise_count((parities(one) ^ parities(both)).view(np.uint64)).sum() <= size - common + len(other)
+            assert np.bitwise_count(folded(parities(one), 64) ^ folded(parities(both), 64)).sum() <= size - common + len(other)
 
 
 def test_bands_hold_all_similar_sizes():

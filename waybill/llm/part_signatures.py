@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.components import components
-from waybill.llm.tables import stored
+from waybill.llm.tables import stored, stored_meanwhile
 from waybill.llm.text import PartHashes, batch_of, mix, rows_in_blocks, run_hashes
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -110,12 +110,19 @@ def part_signatures(sets: list[np.ndarray], similarity: Fraction) -> list[np.nda
 
 
 def parities(values: np.ndarray) -> np.ndarray:
-    """For each of 512 classes of hashes, whether the set has an odd number of them.
+    """For each class of hashes, whether the set has an odd number of them, as packed bits.
 
-    Two sets differ in at least as many elements as their parities differ in bits.
+    Two sets differ in at least as many elements as their parities differ in
+    bits.  There are about as many classes as elements, and 512 at least.
     """
-    odd = np.bincount((mix(values) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    classes = max(64 * SKETCH, 1 << len(values).bit_length())
+    odd = np.bincount((mix(values) % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """Parities of a set by fewer classes, in ``size`` bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
 def shingle_set(hashes: PartHashes, text: str | None) -> np.ndarray:
@@ -131,7 +138,7 @@ def _content(values: np.ndarray) -> int:
 
 _BITS = [f"s{k}" for k in range(SKETCH)]
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()),
-                     *((name, pa.int64()) for name in _BITS), ("signatures", pa.list_(pa.int64()))])
+                     *((name, pa.int64()) for name in _BITS), ("parities", pa.binary()), ("signatures", pa.list_(pa.int64()))])
 _SETS = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -149,9 +156,10 @@ def _sign(similarity: Fraction):
             found = dict(zip(new, part_signatures([sets[i] for i in new], similarity))) if new else {}
             if len(signed) > REMEMBERED:
                 signed.clear()
-            sketches = np.array([parities(s) for s in sets]).reshape(-1, SKETCH)
+            odd = [parities(s) for s in sets]
+            sketches = np.array([folded(bits, 8 * SKETCH) for bits in odd]).view(np.int64).reshape(-1, SKETCH)
             yield batch_of(_SIGNED, doc_id=batch.column("doc_id"), node=nodes, size=[len(s) for s in sets],
-                           **dict(zip(_BITS, sketches.T)),
+                           **dict(zip(_BITS, sketches.T)), parities=[bits.tobytes() for bits in odd],
                            signatures=pa.array([found[i].astype(np.int64) if i in found else None
                                                 for i in range(len(sets))], pa.list_(pa.int64())))
     return sign
@@ -164,21 +172,39 @@ def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(_SETS, node=[_content(s) for s in sets], shingles=[s.tobytes() for s in sets])
 
 
-def _similar(similarity: Fraction):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
 
+def _pairs_where(test):
+    """Keep the pairs ``a``, ``b`` for which ``test`` holds of the columns ``x`` and ``y``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_in_blocks(batches, 1 << 22):
-            links = []
-            for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y"))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                if shared * similarity.denominator >= similarity.numerator * (len(x) + len(y) - shared):
-                    links.append((a, b))
-            yield batch_of(schema, a=[a for a, _ in links], b=[b for _, b in links])
+            good = pa.array([test(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())])
+            yield batch_of(_PAIRS, a=batch.column("a").filter(good), b=batch.column("b").filter(good))
     return compare
 
 
+def _close(similarity: Fraction):
+    """Whether sets with these sizes and parities can be similar."""
+    p, q = similarity.numerator, similarity.denominator
+
+    def test(x: dict, y: dict) -> bool:
+        one, other = (np.frombuffer(v["parities"], np.uint8) for v in (x, y))
+        size = min(len(one), len(other))
+        differ = int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum())
+        return differ * (q + p) <= (x["size"] + y["size"]) * (q - p)
+    return test
+
+
+def _similar(similarity: Fraction):
+    """Whether these sets are similar."""
+    def test(x: bytes, y: bytes) -> bool:
+        one, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return shared * similarity.denominator >= similarity.numerator * (len(one) + len(other) - shared)
+    return test
+
+
 def _possible(similarity: Fraction) -> Column:
     """Whether the sizes and parities of the texts ``l`` and ``r`` allow them to be similar."""
     differ = sum((F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in _BITS), F.lit(0))
@@ -187,16 +213,23 @@ def _possible(similarity: Fraction) -> Column:
         F.least("l.size", "r.size") * q >= F.greatest("l.size", "r.size") * p)
 
 
+def _both(pairs: DataFrame, values: DataFrame, value: Column) -> DataFrame:
+    """``pairs`` with the value of ``a`` as ``x`` and that of ``b`` as ``y``."""
+    return (pairs.join(values.select(F.col("node").alias("a"), value.alias("x")), "a")
+            .join(values.select(F.col("node").alias("b"), value.alias("y")), "b"))
+
+
 def _links(documents: DataFrame, texts: DataFrame, pairs: DataFrame, similarity: Fraction) -> DataFrame:
     """Those of the pairs of nodes whose sets are similar, compared shingle by shingle."""
-    pairs = stored(pairs.distinct(), "pairs")
+    pairs = _both(pairs.distinct(), texts, F.struct("size", "parities"))
+    pairs = stored(pairs.mapInArrow(_pairs_where(_close(similarity)), "a long, b long"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = stored(texts.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct(), "ids")
-    sets = stored(documents.join(ids, documents["doc_id"].eqNullSafe(ids["id"]), "left_semi").mapInArrow(
-        _sets_of, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-    return stored(pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                  .mapInArrow(_similar(similarity), "a long, b long"), "links")
+    ids = stored(texts.join(nodes, "node").select("id").distinct(), "ids")
+    sets = documents.join(ids, documents["doc_id"].eqNullSafe(ids["id"]), "left_semi").mapInArrow(
+        _sets_of, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    with stored_meanwhile(sets, "sets") as sets:
+        return stored(_both(pairs, sets, F.col("shingles")).mapInArrow(
+            _pairs_where(_similar(similarity)), "a long, b long"), "links")
 
 
 def _unsettled(held: DataFrame, links: DataFrame) -> DataFrame:
@@ -242,20 +275,22 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     share = Fraction(similarity).limit_denominator(1000)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     columns = "".join(f"{s} long, " for s in _BITS)
-    texts = stored(documents.mapInArrow(
-        _sign(share), f"doc_id long, node long, size long, {columns}signatures array<long>"), "signed")
-    ends = Window.partitionBy("bucket")
-    held = (texts.select(F.explode("signatures").alias("bucket"), "node")
-            .withColumns({"low": F.min("node").over(ends), "high": F.max("node").over(ends)})
-            .where("low < high").select("bucket", "node").distinct())
-    held = stored(held, "buckets")
+    signed = documents.mapInArrow(
+        _sign(share), f"doc_id long, node long, size long, {columns}parities binary, signatures array<long>")
+    with stored_meanwhile(signed, "signed") as signed:
+        rows = stored(signed.select("doc_id", "node", "size"), "rows")
+        texts = stored(signed.where("node IS NOT NULL").groupBy("node").agg(
+            F.min("doc_id").alias("id"), *(F.min(c).alias(c) for c in ("size", *_BITS, "parities"))), "texts")
+        ends = Window.partitionBy("bucket")
+        held = stored(signed.select(F.explode("signatures").alias("bucket"), "node")
+                      .withColumns({"low": F.min("node").over(ends), "high": F.max("node").over(ends)})
+                      .where("low < high").select("bucket", "node").distinct(), "buckets")
 
     # Similar texts share many signatures, so most buckets hold the same texts as another one.
     same = held.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
     held = held.join(same.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
-    profile = texts.where("signatures IS NOT NULL").select("node", "size", *_BITS).dropDuplicates(["node"])
-    held = stored(held.join(profile, "node").withColumn("component", F.col("node")), "held")
+    held = stored(held.join(texts.select("node", "size", *_BITS), "node").withColumn("component", F.col("node")), "held")
 
     possible, links = _possible(share), None
     pair = (F.col("l.node").alias("a"), F.col("r.node").alias("b"))
@@ -266,7 +301,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     links = links.unionByName(_links(documents, texts, _all_pairs(held, possible).select(*pair), share))
 
     classes = stored(components(links), "classes")
-    members = texts.select("doc_id", "size", "node").join(classes, "node", "left").select(
+    members = rows.select("doc_id", "size", "node").join(classes, "node", "left").select(
         "doc_id", "size", "node", F.coalesce("component", "node").alias("component"))
     smallest = members.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "component", "left").select(
