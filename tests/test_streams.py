@@ -17,7 +17,7 @@ from waybill.operators.marts import mart_kpi_daily
 from waybill.operators.watermark import classify_late
 from waybill.plans.publish import latest_run
 from waybill.sources.tables import read_tables
-from waybill.streaming import feeds
+from waybill.streaming import feeds, keyed_table
 from waybill.streaming import jobs as sj
 
 
@@ -168,3 +168,32 @@ def test_non_late_events_continue_downstream(spark, sf001, t):
     # The passed events are themselves a feed another stream can read.
     again = spark.readStream.schema(passed.schema).parquet(f"{work}/out/on_time")
     assert again.isStreaming
+
+
+def test_late_alerts_do_not_depend_on_batches(spark, sf001, t):
+    shipped = t.stage_events.where("stage = 'SHIPPED' AND event_ts IS NOT NULL").groupBy("shipment_id").agg(
+        F.max("event_ts").alias("shipped_ts"))
+    want = sj.late_alerts(shipped, t.shipments, t.lanes)
+    got = run_in_two_goes(spark, sf001, "stage_events", lambda s, w: sj.run_late_shipment_alerts(
+        s, t.shipments, t.lanes, f"{w}/out", f"{w}/ck"))
+    assert want.count() > 0 and same(got.select(*want.columns), want)
+
+
+def test_keyed_table_opens_few_runs_and_starts_empty(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGED_EVERY", 4)
+    root = tempfile.mkdtemp(prefix="keyed-")
+    schema = "id string, value int"
+    frame = spark.createDataFrame([], schema)
+    assert keyed_table.read_current(spark, root, "x", "id", frame.schema).count() == 0
+    for batch in (0, 1, 2, 3, 4, 5, 6, 7, 7, 8):  # the seventh batch is replayed
+        rows = [("all", batch), (f"only {batch}", batch)]
+        keyed_table.write_changes(spark.createDataFrame(rows, schema), batch, root, "x", "id")
+    got = {r.id: r.value for r in keyed_table.read_current(spark, root, "x", "id", frame.schema).collect()}
+    assert got == {"all": 8, **{f"only {k}": k for k in range(9)}}
+    assert len(keyed_table.current_runs(spark, root, "x")) == 2
+
+
+def test_stream_without_files_gives_an_empty_table(spark):
+    folder, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    got = sj.run_shipment_status_upsert(feeds.path_stream(spark, folder, "stage_events"), f"{work}/out", f"{work}/ck")
+    assert got.count() == 0

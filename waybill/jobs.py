@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import analysis, approx, findings, marts, models, quality, rules
+from waybill.operators import analysis, approx, findings, journey_flow, marts, models, quality, rules, savings
 from waybill.operators.constraints import check_columns as _check_columns
 from waybill.operators.constraints import check_foreign_keys as _check_foreign_keys
 from waybill.operators.constraints import check_primary_keys as _check_primary_keys
@@ -24,8 +24,9 @@ from waybill.operators.lifecycle import order_lifecycle as _order_lifecycle
 from waybill.operators.lifecycle import pivot_stage_events
 from waybill.operators.repair import flag_repair_preview as _flag_repair_preview
 from waybill.operators.watermark import classify_late
-from waybill.plans import load, refresh
-from waybill.session import scratch_path, work_dir
+from waybill.plans import event_repair, load, refresh
+from waybill.plans.publish import read_output
+from waybill.session import checkpointed, scratch_path, work_dir
 from waybill.sources.tables import Tables, read_tables
 from waybill.streaming import feeds
 from waybill.streaming import jobs as stream_jobs
@@ -245,6 +246,14 @@ def flag_repair_run(spark: SparkSession, folder: str) -> DataFrame:
     return repaired
 
 
+def event_repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair misspelt stages and double scans in the event feed, keep what is removed, recheck."""
+    t = _t(spark, folder)
+    repaired, _, _ = event_repair.event_repair_run(
+        t.stage_events, t.shipments, scratch_path(spark, "waybill-repaired-events"))
+    return repaired
+
+
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier, on-time rate of clean journeys before and after repair."""
     t = _t(spark, folder)
@@ -290,6 +299,12 @@ def dashboard_dataset_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.dashboard_dataset_refresh(spark, marts_folder, _out(spark, "dashboard"))
 
 
+def dashboard_warehouse_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the dashboard data and return that of its warehouse charts."""
+    dashboard_dataset_refresh(spark, folder)
+    return read_output(spark, _out(spark, "dashboard"), "warehouse_charts")
+
+
 # --- findings ---------------------------------------------------------------
 
 def _carrier_mart(spark, folder):
@@ -477,6 +492,34 @@ def transit_days_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_transit_model(PipelineModel.load(path), test.where("transit_days is not null"))
 
 
+# --- flow and savings -------------------------------------------------------
+
+def journey_path_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order of stages that shipments went through, with frequency, duration and penalties."""
+    t = _t(spark, folder)
+    return journey_flow.journey_path_variants(t.stage_events, t.shipments)
+
+
+def warehouse_load_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders still open in the warehouse when each order arrived."""
+    return journey_flow.warehouse_load_at_order(checkpointed(_life(spark, folder)))
+
+
+def penalty_fix_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouses, carriers and lanes by the penalties that fixing their delay would save."""
+    return savings.penalty_fix_ranking(checkpointed(_life(spark, folder)))
+
+
+def carrier_routing_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest carrier per lane and service level, penalties included."""
+    return savings.carrier_routing_guide(_life(spark, folder))
+
+
+def penalty_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Late penalties with all subtotals by warehouse, carrier and month."""
+    return savings.penalty_rollup(_life(spark, folder))
+
+
 # --- streams ----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -519,6 +562,14 @@ def order_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
         feeds.table_stream(spark, folder, "shop_orders"), out, ck)
 
 
+def late_shipment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the event feed and alert for shipments that left too late for their promise."""
+    out, ck = _stream_dirs(spark, "alerts")
+    t = _t(spark, folder)
+    return stream_jobs.run_late_shipment_alerts(
+        feeds.table_stream(spark, folder, "stage_events"), t.shipments, t.lanes, out, ck)
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The whole event feed classified against the watermark in one batch."""
     events = _dedupe_event_feed(_t(spark, folder).stage_events)

@@ -15,6 +15,7 @@ from waybill.operators.lifecycle import order_lifecycle
 from waybill.operators.marts import MARTS, mart_kpi_daily
 from waybill.operators.quality import dq_test_report
 from waybill.operators.repair import flag_repair_preview, flag_repair_recheck, repair_on_time_flag
+from waybill.operators.warehouse_charts import warehouse_charts
 from waybill.plans.load import quarantine_load, read_loaded
 from waybill.plans.publish import commit, latest_run, new_run_id, output_paths, run_folder
 from waybill.session import checkpointed
@@ -243,6 +244,7 @@ def dashboard_datasets(marts: dict[str, DataFrame], life: DataFrame) -> dict[str
             "fulfilment_colour": colour_among("avg_total_fulfilment_days")}),
         "warehouse_vs_fleet": findings.warehouse_vs_fleet(life).withColumn(
             "dwell_colour", colour_among("dwell_gap_pct")),
+        "warehouse_charts": warehouse_charts(life),
         "worst_warehouse_by_metric": findings.worst_warehouse_by_metric(warehouse),
         "top_penalty_warehouses": findings.top_penalty_warehouses(warehouse),
         "carrier_scorecard": findings.carrier_scorecard(carrier).withColumn("otd_colour", otd_colour("otd_pct")),
