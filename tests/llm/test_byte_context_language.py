@@ -94,14 +94,20 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert sorted(r.doc_id for r in drop_unknown_language(unlabelled).collect()) == [0, 1]
 
 
-def test_noise_made_of_letters_goes_and_clean_texts_stay(spark, sf01):
+def test_texts_in_unlabelled_languages_stay_at_any_size(spark, sf01):
     documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
-    draw = random.Random(3)
-    noise = [(-i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), None) for i in range(1, 41)]  # made up
-    kept = drop_unknown_language(documents.unionByName(spark.createDataFrame(noise, documents.schema)))
-    clean = documents.where(held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}")).count()
-    assert kept.where("doc_id < 0").count() == 0
-    assert kept.where(held_out(F.col("doc_id"))).count() == clean > 0
+    other = ["Зимой в деревне тихо, и снег лежит до самого марта.", "山の上に小さな家があり、朝は霧が深い。",
+             "Το πρωί ο δρόμος ήταν άδειος και έκανε κρύο.", "Talvella järvi jäätyy ja lapset luistelevat koulun jälkeen.",
+             "xqj wvkz pqx", "½", "² 10", None]  # made up for the test
+    added = spark.createDataFrame([(-k, t, None) for k, t in enumerate(other, 1)], documents.schema)
+    labelled = {r[0] for r in documents.select("lang").distinct().collect()} - {None}
+    for corpus in (documents, documents.limit(50)):
+        kept = {r[0] for r in drop_unknown_language(corpus.unionByName(added)).select("doc_id").collect()}
+        assert {d for d in kept if d < 0} == {-1, -2, -3, -4, -5}
+        found = {r.doc_id: r.lang_pred for r in predict_languages(corpus.unionByName(added)).collect() if r.doc_id < 0}
+        assert all((found[-k] in labelled) == (k <= 5) for k in range(1, 9)) and found[-6] == "und"
+    clean = documents.where(F.col("text").rlike(r"\p{L}")).count()
+    assert drop_unknown_language(documents).count() == clean > 0
 
 
 def test_every_language_fills_its_share(spark):

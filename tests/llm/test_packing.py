@@ -6,22 +6,24 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from waybill.llm.best_fit_packing import best_fit_decreasing, matrices, packed_matrices, write_matrices
 from waybill.llm.histogram_packing import combinations, pack_documents, plan_windows
-from waybill.llm.text import TokenIds, vocabulary_path
+from waybill.llm.text import vocabulary_path
 
 ROWS = [  # made-up texts, among them one far longer than a window and some that tokenizers treat in special ways
     (1, "Don't stop. L'été, CAFÉ! é ΣΑΣ, İ, 12.5%% <|endoftext|>", "x"), (2, None, "x"), (3, "", "x"),
-    (None, "no id", None), (4, "same row", "y"), (4, "same row", "y"),
+    (7, "<|startoftext|>É<|endoftext|><|endoftext|> x<|ENDOFTEXT|>", "x"), (None, "no id", None), (4, "same row", "y"), (4, "same row", "y"),
     (5, " ".join(f"w{i * 7919 % 1000}x" for i in range(3000)), "y"), (6, "tab\tand\xa0space   end", "z"),
     *((100 + i, "one two three " * (i % 40), "z") for i in range(200)),
 ]
 SCHEMA = "doc_id long, text string, length string"
 
 
-def expected_ids(rows):
-    plain = TokenIds(vocabulary_path()).tokenizer
+def expected_ids(rows, special):
+    plain = Tokenizer.from_file(vocabulary_path())
+    plain.encode_special_tokens = not special
     return [(d, plain.encode(t or "", add_special_tokens=False).ids + [1]) for d, t, _ in rows]
 
 
@@ -29,7 +31,7 @@ def test_histogram_packing_places_every_id_once(spark):
     window = 128
     got = pack_documents(spark.createDataFrame(ROWS, SCHEMA), window=window).collect()
     whole = defaultdict(list)
-    for doc_id, ids in expected_ids(ROWS):
+    for doc_id, ids in expected_ids(ROWS, special=True):
         for start in range(0, len(ids), window):
             piece = np.array(ids[start:start + window], "<u4")
             whole[(doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))].append(1)
@@ -100,7 +102,7 @@ def test_matrices_hold_every_document(spark, tmp_path):
         for a, b, doc_id, start in zip(ends, ends[1:], r.doc_ids, r.doc_starts):
             assert places[a:b].tolist() == list(range(b - a))
             parts.append((str(doc_id), start, row[a:b].tolist()))
-    expected = [(str(d), k, ids[k:k + 128]) for d, ids in expected_ids(ROWS) for k in range(0, len(ids), 128)]
+    expected = [(str(d), k, ids[k:k + 128]) for d, ids in expected_ids(ROWS, special=False) for k in range(0, len(ids), 128)]
     assert sorted(parts) == sorted(expected)
 
 

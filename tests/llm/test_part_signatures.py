@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from waybill.llm import part_signatures
+from waybill.llm import components, part_signatures
 from waybill.llm.part_signatures import bands, folded, parities, similar_documents
 
 SHARE = Fraction(4, 5)
@@ -47,7 +47,7 @@ def corpus(seed):
 
 @pytest.mark.parametrize("members", [1000, 3])
 def test_components_equal_comparing_all_documents(spark, monkeypatch, members):
-    monkeypatch.setattr(part_signatures, "MEMBERS", members)
+    monkeypatch.setattr(components, "MEMBERS", members)
     rows = corpus(members)
     got = similar_documents(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, size int").repartition(3))
     assert sorted(tuple(r) for r in got.collect()) == reference(rows)

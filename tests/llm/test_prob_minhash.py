@@ -76,3 +76,10 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 3), (5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_texts_without_spaces_are_compared_by_character(spark):
+    text = "".join(chr(0x4E00 + draw.randint(0, 3000)) for _ in range(450))  # made up
+    other = text[:100] + "一" + text[101:300] + "二" + text[301:]
+    got = near_duplicates(spark.createDataFrame([(1, text), (2, other), (3, text[::-1])], "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}

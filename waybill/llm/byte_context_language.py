@@ -8,7 +8,6 @@ under which the text has the shortest code is the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -25,12 +24,13 @@ ORDER = 5  # bytes in the longest n-gram: a context of four and the byte it pred
 SEGMENT = 1 << 20  # bytes scored at a time
 SAMPLED = 2000  # characters that are sampled together
 UNKNOWN = "und"
-LIMIT, SLACK = 8, 64  # bits a byte, and in addition, that a text in a known language takes at most
-ENOUGH = 500_000  # a model of fewer bytes cannot tell noise from words it has not met
-LETTER = re.compile(r"[^\W\d_]")
 START = b" " * (ORDER - 1)  # stands before the first byte of a text
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def text_bytes(text: str | None) -> bytes:
     """Lower-case UTF-8 with single spaces."""
     return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").split())
@@ -253,9 +253,8 @@ def predicted_language(model: ByteModel | None, text: Column, spark) -> Column:
     """A struct of ``lang_pred`` and ``score`` for each text.
 
     The score is the share of the chosen language when all are equally likely
-    beforehand.  A null text, one without letters, one that takes more bits
-    under every language than its plain bytes, and any text when there is no
-    model give ``und`` and 0.
+    beforehand.  A null text, one without letters, and any text when there is
+    no model give ``und`` and 0.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -265,14 +264,10 @@ def predicted_language(model: ByteModel | None, text: Column, spark) -> Column:
         for array in arrays:
             texts = array.to_pylist()
             chosen, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            rows = [i for i, t in enumerate(texts) if frozen and t and LETTER.search(t)]
+            rows = [i for i, t in enumerate(texts) if frozen and t and has_letter(t)]
             for start in range(0, len(rows), 256):
                 part = rows[start:start + 256]
-                data = [text_bytes(texts[i]) for i in part]
-                lengths = frozen.code_lengths(data)
-                if frozen.learned >= ENOUGH:
-                    known = lengths.min(axis=1) <= LIMIT * np.array([len(x) for x in data]) + SLACK
-                    part, lengths = np.array(part)[known], lengths[known]
+                lengths = frozen.code_lengths([text_bytes(texts[i]) for i in part])
                 best = lengths.min(axis=1, keepdims=True)
                 chosen[part] = np.array(frozen.languages, object)[lengths.argmin(axis=1)]
                 scores[part] = 1 / np.exp2(best - lengths).sum(axis=1)
@@ -295,7 +290,7 @@ def predict_languages(documents: DataFrame, bytes_per_language: int = 500_000) -
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``; other columns are
     ignored.  Returns one row per document: ``doc_id``, ``held_out``,
-    ``lang_pred`` (``und`` for a text that is null, has no letters or is in no known language) and ``score``.
+    ``lang_pred`` (``und`` for a text that is null or has no letters) and ``score``.
     """
     model = learn(documents.where(~held_out(F.col("doc_id"))), bytes_per_language)
     found = predicted_language(model, F.col("text"), documents.sparkSession)
@@ -304,9 +299,11 @@ def predict_languages(documents: DataFrame, bytes_per_language: int = 500_000) -
 
 
 def drop_unknown_language(documents: DataFrame, bytes_per_language: int = 500_000) -> DataFrame:
-    """``documents`` without the texts in which no language can be recognised.
+    """``documents`` without the texts that are in no language: null ones and those without letters.
 
-    When no document has a language to learn from, all texts with letters stay.
+    Texts in languages that no document is labelled with are predicted as the
+    nearest labelled one and stay, whatever the size of the corpus.  When no document has a language to learn
+    from, all texts with letters stay.
     """
     model = learn(documents.where(~held_out(F.col("doc_id"))), bytes_per_language)
     if model is None:

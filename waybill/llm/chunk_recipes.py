@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import ROW, numbered, stored, with_row
+from waybill.llm.tables import ROW, numbered_whole, stored, with_row
 from waybill.llm.text import batch_of, rows_in_blocks
 
 SHORTEST, LONGEST = 4096, 65536  # bytes of a chunk; the last one may be shorter
@@ -109,6 +109,6 @@ def _marked(rows: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents``, with all their columns, without the copies that :func:`exact_duplicates` finds."""
-    documents = numbered(documents)
-    copies = _marked(documents.select(ROW, F.col("doc_id").cast("long"), "text")).where("NOT kept").select(ROW)
-    return documents.join(copies, ROW, "left_anti").drop(ROW)
+    rows = numbered_whole(documents)
+    copies = _marked(rows.select(ROW, F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")).where("NOT kept")
+    return rows.join(copies.select(ROW), ROW, "left_anti").select("document.*")

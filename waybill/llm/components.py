@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import stored
 
+MEMBERS = 1000  # nodes of a bucket that are compared together with as many others
+
+
+def pairs_in_buckets(held: DataFrame, condition: Column) -> DataFrame:
+    """Pairs ``l`` and ``r`` of rows of ``held`` with the same ``bucket`` for which ``condition`` holds.
+
+    A large bucket is cut into blocks, and each two blocks meet on their own,
+    so that no task compares a whole bucket.
+    """
+    blocks = held.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
+    cut = held.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = cut.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return cut.alias("l").join(cut.alias("r"), ["bucket", "low", "high"]).where(condition)
+
 
 def _to_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest node next to it, itself included.

@@ -27,7 +27,7 @@ def _pieces(vocabulary: str, window: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder, part, seen = token_ids(vocabulary), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = token_ids(vocabulary, special=True), TaskContext.get().partitionId(), Counter()
         for batch in rows_in_blocks(batches):
             out = {f.name: [] for f in _PIECE}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -167,7 +167,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, window:
                    end_id: int = 1) -> DataFrame:
     """Pack the token ids of all documents into sequences of at most ``window`` ids.
 
-    Each text (null: empty) becomes its ids followed by ``end_id``.  Longer
+    Each text (null: empty) becomes its ids followed by ``end_id``; strings
+    of special tokens in it become those tokens.  Longer
     documents are cut into full windows and a rest, so that every id lies in
     exactly one piece.  The histogram of piece lengths, at most ``window``
     numbers, decides how often each combination of lengths is used; each

@@ -35,5 +35,4 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``text``.  Returns all rows and columns, and
     ``removed_lines``; a column of that name is replaced.
     """
-    return remove_repeated_runs(documents.drop("removed_lines", "removed_parts"), line_windows).withColumnRenamed(
-        "removed_parts", "removed_lines")
+    return remove_repeated_runs(documents, line_windows, "removed_lines")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.components import components
+from waybill.llm.components import components, pairs_in_buckets
 from waybill.llm.tables import stored, stored_meanwhile
 from waybill.llm.text import PartHashes, batch_of, mix, rows_in_blocks, run_hashes
 
@@ -29,7 +29,6 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCH = 8  # longs of 64 bits
 REMEMBERED = 400_000  # texts of which a task remembers that it has signed them
 LEADERS = 2  # rounds in which the texts of a bucket meet one of them, before the rest meet each other
-MEMBERS = 1000  # texts of a bucket that one task compares with as many others
 _LOWER = bytes(range(256)).lower()
 
 
@@ -247,16 +246,6 @@ def _with_leader(held: DataFrame, turn: int) -> DataFrame:
     return held.alias("l").join(leaders.alias("r"), "bucket").where("l.component <> r.component")
 
 
-def _all_pairs(held: DataFrame, possible: Column) -> DataFrame:
-    """All possible pairs of texts in the same bucket but not linked yet; the texts of a large bucket meet in blocks."""
-    blocks = held.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
-    cut = held.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cut = cut.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return cut.alias("l").join(cut.alias("r"), ["bucket", "low", "high"]).where(
-        (F.col("l.component") < F.col("r.component")) & possible)
-
-
 def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Link documents that share enough of their runs of five words, and name each one's component.
 
@@ -298,7 +287,8 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
         found = _links(documents, texts, _with_leader(held, turn).where(possible).select(*pair), share)
         links = links.unionByName(found) if links else found
         held = _unsettled(held, links)
-    links = links.unionByName(_links(documents, texts, _all_pairs(held, possible).select(*pair), share))
+    links = links.unionByName(_links(documents, texts, pairs_in_buckets(
+        held, (F.col("l.component") < F.col("r.component")) & possible).select(*pair), share))
 
     classes = stored(components(links), "classes")
     members = rows.select("doc_id", "size", "node").join(classes, "node", "left").select(

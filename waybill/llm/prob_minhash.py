@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.components import components
-from waybill.llm.tables import ROW, numbered, stored
+from waybill.llm.components import components, pairs_in_buckets
+from waybill.llm.tables import ROW, numbered, numbered_whole, stored
 from waybill.llm.text import WordHashes, batch_of, mix, rows_in_blocks, run_hashes, words
 
 SHINGLE, BANDS, BAND_ROWS = 5, 28, 5
@@ -197,8 +197,8 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     # rules out most pairs of a group whose texts differ from it in their own ways.
     inside = F.least("l.shared", "r.shared")
     outside = F.least(F.col("l.common") - F.col("l.shared"), F.col("r.common") - F.col("r.shared"))
-    met = held.alias("l").join(held.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (
-        F.col("l.component") < F.col("r.component")) & enough(inside + outside, F.col("l.size"), F.col("r.size")))
+    met = pairs_in_buckets(held, (F.col("l.component") < F.col("r.component"))
+                           & enough(inside + outside, F.col("l.size"), F.col("r.size")))
     met = _compared(met.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")), sets)
     links = links.unionByName(met.where(F.col("similarity") >= similarity).select("a", "b"))
     classes = stored(components(links), "classes")
@@ -215,6 +215,7 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents``, with all their columns, with one document of each class of near-duplicates."""
-    documents = numbered(documents)
-    copies = _classes(documents.select(ROW, F.col("doc_id").cast("long"), "text"), similarity).where("NOT kept").select(ROW)
-    return documents.join(copies, ROW, "left_anti").drop(ROW)
+    rows = numbered_whole(documents)
+    texts = rows.select(ROW, F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")
+    copies = _classes(texts, similarity).where("NOT kept").select(ROW)
+    return rows.join(copies, ROW, "left_anti").select("document.*")

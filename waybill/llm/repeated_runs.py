@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import ROW, numbered, stored
+from waybill.llm.tables import ROW, numbered_whole, stored
 from waybill.llm.text import batch_of, rows_in_blocks
 
 # Splits a text into its parts, which joined give the text again, and the runs
@@ -23,7 +23,7 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def remove_repeated_runs(documents: DataFrame, split: Split) -> DataFrame:
+def remove_repeated_runs(documents: DataFrame, split: Split, count: str) -> DataFrame:
     """Cut every run of parts that occurred earlier out of the texts.
 
     Runs are equal when their 64-bit hashes are.  Of equal runs the one read
@@ -34,7 +34,7 @@ def remove_repeated_runs(documents: DataFrame, split: Split) -> DataFrame:
     it is shuffled.
 
     Returns all rows and columns with ``text`` replaced, and the number of
-    removed parts in ``removed_parts``.
+    removed parts in the column ``count``, which takes the place of one of that name.
     """
     def hashed(batches) -> Iterator[pa.RecordBatch]:
         for batch in rows_in_blocks(batches):
@@ -64,15 +64,16 @@ def remove_repeated_runs(documents: DataFrame, split: Split) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int32())],
                                           names=["text", "removed_parts"])
 
-    rows = numbered(documents)
-    runs = stored(rows.select(ROW, "text").mapInArrow(
+    rows = numbered_whole(documents)
+    runs = stored(rows.select(ROW, "document.text").mapInArrow(
         hashed, f"{ROW} long, hashes array<long>, places array<int>, again array<int>"), "runs")
     places = runs.select(ROW, F.inline(F.arrays_zip("hashes", "places")))
     firsts = (places.groupBy("hashes").agg(F.min(ROW).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("hashes", "first"))
     later = places.join(firsts, "hashes").where(f"{ROW} > first").select(ROW, "places").unionByName(
         runs.select(ROW, F.explode("again").alias("places")))
-    repeated = later.groupBy(ROW).agg(F.collect_set("places").alias("_repeated"))
-    done = rows.join(repeated, ROW, "left").withColumn("_cut", cut("text", "_repeated"))
-    return done.select(*[F.col("_cut.text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-                       F.col("_cut.removed_parts"))
+    repeated = later.groupBy(ROW).agg(F.collect_set("places").alias("repeated"))
+    done = rows.join(repeated, ROW, "left").withColumn("cut", cut("document.text", "repeated"))
+    text = F.col("cut.text")
+    return done.select(*[text if c == "text" else F.col("document").getField(c).alias(c)
+                         for c in documents.columns if c != count], F.col("cut.removed_parts").alias(count))

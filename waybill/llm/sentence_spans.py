@@ -61,5 +61,4 @@ def remove_repeated_sentences(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``text``.  Returns all rows and columns, and
     ``removed_sentences``; a column of that name is replaced.
     """
-    return remove_repeated_runs(documents.drop("removed_sentences", "removed_parts"), sentence_spans
-                                ).withColumnRenamed("removed_parts", "removed_sentences")
+    return remove_repeated_runs(documents, sentence_spans, "removed_sentences")

@@ -54,6 +54,14 @@ def with_row(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def numbered_whole(df: DataFrame) -> DataFrame:
+    """``df`` with each row as the struct ``document`` and a stored row number in ``ROW``.
+
+    No column of ``df`` can then clash with one that an operation adds.
+    """
+    return numbered(df.select(F.struct("*").alias("document")))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique number per row in the column ``ROW``, stored so that every row keeps its number."""
     return stored(with_row(df), "numbered")

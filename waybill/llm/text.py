@@ -6,6 +6,7 @@ import os
 import re
 import string
 import unicodedata
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ import xxhash
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters, which no spaces divide into words
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SPLIT_OFF = string.punctuation.replace("'", "")  # an apostrophe can belong to a contraction
 CACHE_ENTRIES = 400_000  # forgotten and started anew beyond this, to bound a worker's memory
 
@@ -48,8 +52,14 @@ class PartHashes(WordHashes):
 
 
 def words(text: str | None) -> list[str]:
-    """Lower-case runs of letters, digits and underscores."""
-    return WORD.findall(text.lower()) if text else []
+    """Lower-case runs of letters, digits and underscores; single characters in scripts without spaces."""
+    if not text:
+        return []
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORD_OR_CHARACTER.findall(text.lower())
+    return WORD.findall(text.lower())
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -85,13 +95,17 @@ class TokenIds(dict):
     Made for vocabularies that lower-case the text, drop white space and never
     merge letters with other characters (``word_bpe_49k.json``).  There a text's ids are those
     of its space-separated parts one after another, so every distinct part is
-    encoded once and remembered.
+    encoded once and remembered.  Strings of special tokens in a text are
+    ordinary text, or with ``special`` those tokens.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content: np.array([i], "<u4").tobytes()
+                        for i, t in self.tokenizer.get_added_tokens_decoder().items()} if special else {}
+        self.between = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.model = self.tokenizer.model
         self.characters = _byte_characters()
 
@@ -116,19 +130,20 @@ class TokenIds(dict):
     def of(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(s in text for s in self.special):
+            return b"".join(self.special.get(part) or self.plain(part) for part in self.between.split(text))
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
         if not text.isascii() and not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_TOKENIZERS: dict[str, TokenIds] = {}
-
-
-def token_ids(path: str) -> TokenIds:
+@cache
+def token_ids(path: str, special: bool = False) -> TokenIds:
     """The tokenizer of a file, loaded once per worker."""
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = TokenIds(path)
-    return _TOKENIZERS[path]
+    return TokenIds(path, special)
 
 
 def vocabulary_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
