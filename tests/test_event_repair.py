@@ -1,13 +1,14 @@
 """Repair of the scanner feed: hand-made faults, the laws of the repair, and the journeys won back."""
 
 import tempfile
+from decimal import Decimal
 
 from tests.builders import at, journey_fixture, tables
 from waybill.operators.lifecycle import order_lifecycle
 from waybill.plans.event_repair import event_faults, event_repair_run
 from waybill.sources.tables import read_tables
 
-SHIPMENTS = [(s, "O1", None, "LN-001", at(72), at(60), 1, 0, 1) for s in ("S1", "S2")]
+SHIPMENTS = [(s, "O1", None, "LN-001", at(72), at(60), Decimal(1), Decimal(0), 1) for s in ("S1", "S2")]
 
 
 def run(events, shipments):
@@ -15,15 +16,13 @@ def run(events, shipments):
 
 
 def test_each_message_is_kept_or_has_the_first_reason(spark):
-    from decimal import Decimal
-    shipments = [(*s[:6], Decimal(s[6]), Decimal(s[7]), s[8]) for s in SHIPMENTS]
     events = [  # deliberately faulty scans, made up for the test
         ("E1", "S1", "PICKED", at(1), at(2)), ("E2", "S1", " picked ", at(3), at(4)),       # the later scan stays
         ("E4", "S1", "IN  transit", at(5), at(6)), ("E3", "S1", "IN_TRANSIT", at(5), at(7)),  # a tie: the smaller id stays
         ("E5", "S1", "SHIPPED", None, at(6)),                                               # the only scan has no time
         ("E6", "S2", "PACKED", None, at(6)), ("E7", "S2", "PACKED", at(0), at(9)),
         ("E8", "S1", "LOST", at(1), at(2)), ("E9", "S9", "LOST", at(1), at(2)), ("E9", "S9", "LOST", at(1), at(2))]
-    t = tables(spark, shipments=shipments, events=events)
+    t = tables(spark, shipments=SHIPMENTS, events=events)
     repaired, removed, check = run(t.stage_events, t.shipments)
     assert sorted((r.shipment_id, r.stage, r.event_id) for r in repaired.collect()) == [
         ("S1", "IN_TRANSIT", "E3"), ("S1", "PICKED", "E2"), ("S1", "SHIPPED", "E5"), ("S2", "PACKED", "E7")]

@@ -3,7 +3,7 @@
 import random
 from decimal import Decimal
 
-from tests.builders import T0, at, tables
+from tests.builders import at, tables
 from waybill.operators.journey_flow import journey_path_variants, warehouse_load_at_order
 from waybill.sources.tables import read_tables
 
@@ -44,4 +44,4 @@ def test_open_orders_equal_a_direct_count(spark):
         expected = None if ordered is None else sum(
             s == site and o is not None and e is not None and o < ordered < e for _, s, o, e, _ in life)
         assert got[name] == expected
-    assert got["N4"] == 1 and T0 == at(0)
+    assert got["N4"] == 1

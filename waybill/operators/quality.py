@@ -215,9 +215,6 @@ def hot_shipment_keys(events: DataFrame, shipments: DataFrame, k: int = 20) -> D
             .orderBy("rank"))
 
 
-dq_report = dq_test_report
-
-
 def scan_backlog_by_day(events: DataFrame, threshold_hours: int = 1) -> DataFrame:
     """Per scan date and exact stage text: scanner messages (once per event id)
     that reached the feed more than ``threshold_hours`` after the scan, with
