@@ -179,6 +179,43 @@ def test_late_alerts_do_not_depend_on_batches(spark, sf001, t):
     assert want.count() > 0 and same(got.select(*want.columns), want)
 
 
+def test_outages_equal_a_direct_search_in_any_batches(spark, sf001, t):
+    origin = {r.lane_id: r.origin_warehouse_id for r in t.lanes.collect()}
+    lane = {r.shipment_id: r.lane_id for r in t.shipments.collect()}
+    scans = {}
+    for r in t.stage_events.where("event_ts IS NOT NULL").collect():
+        stage, warehouse = r.stage.strip().upper(), origin.get(lane.get(r.shipment_id))
+        if warehouse and stage in ("PICKED", "PACKED", "SHIPPED"):
+            scans.setdefault(warehouse, set()).add(r.event_ts)
+    want = sorted((w, a, b) for w, times in scans.items() for a, b in zip(sorted(times), sorted(times)[1:])
+                  if b - a > dt.timedelta(hours=3))
+    got = run_in_two_goes(spark, sf001, "stage_events", lambda s, w: sj.run_scanner_outages(
+        s, t.shipments, t.lanes, f"{w}/out", f"{w}/ck"))
+    assert want and sorted(tuple(r)[:3] for r in got.collect()) == want
+
+
+def test_a_late_scan_splits_an_outage_and_the_limit_itself_is_none(spark):
+    def at(hour):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
+
+    shipments = spark.createDataFrame([("S1", "L1")], "shipment_id string, lane_id string")
+    lanes = spark.createDataFrame([("L1", "W1")], "lane_id string, origin_warehouse_id string")
+    feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+
+    def outages(batch, hours):
+        rows = [{"event_id": f"E{h}", "shipment_id": "S1", "stage": " picked", "event_ts": at(h), "received_ts": at(h)}
+                for h in hours]
+        pq.write_table(pa.Table.from_pylist(rows), f"{feed}/part-{batch}.parquet")
+        _arrive(f"{feed}/part-{batch}.parquet", batch)
+        got = sj.run_scanner_outages(feeds.path_stream(spark, feed, "stage_events"), shipments, lanes,
+                                     f"{work}/out", f"{work}/ck")
+        return sorted(tuple(r)[1:] for r in got.collect())
+
+    assert outages(0, [0, 3, 10.5]) == [(at(3), at(10.5), 7.5)]
+    assert outages(1, [6.25]) == [(at(3), at(6.25), 3.25), (at(6.25), at(10.5), 4.25)]
+    assert outages(2, [5, 8]) == []
+
+
 def test_keyed_table_opens_few_runs_and_starts_empty(spark, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGED_EVERY", 4)
     root = tempfile.mkdtemp(prefix="keyed-")

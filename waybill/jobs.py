@@ -570,6 +570,14 @@ def late_shipment_alerts(spark: SparkSession, folder: str) -> DataFrame:
         feeds.table_stream(spark, folder, "stage_events"), t.shipments, t.lanes, out, ck)
 
 
+def scanner_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the event feed and report when all scanners of a warehouse were silent."""
+    out, ck = _stream_dirs(spark, "outages")
+    t = _t(spark, folder)
+    return stream_jobs.run_scanner_outages(
+        feeds.table_stream(spark, folder, "stage_events"), t.shipments, t.lanes, out, ck)
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The whole event feed classified against the watermark in one batch."""
     events = _dedupe_event_feed(_t(spark, folder).stage_events)
