@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import analysis, approx, findings, journey_flow, marts, models, quality, rules, savings
+from waybill.operators import analysis, approx, change_points, findings, journey_flow, marts, models, order_accounts
+from waybill.operators import quality, restatement, rules, savings
 from waybill.operators.constraints import check_columns as _check_columns
 from waybill.operators.constraints import check_foreign_keys as _check_foreign_keys
 from waybill.operators.constraints import check_primary_keys as _check_primary_keys
@@ -24,7 +25,7 @@ from waybill.operators.lifecycle import order_lifecycle as _order_lifecycle
 from waybill.operators.lifecycle import pivot_stage_events
 from waybill.operators.repair import flag_repair_preview as _flag_repair_preview
 from waybill.operators.watermark import classify_late
-from waybill.plans import event_repair, load, refresh
+from waybill.plans import event_repair, load, order_repair, refresh
 from waybill.plans.publish import read_output
 from waybill.session import checkpointed, scratch_path, work_dir
 from waybill.sources.tables import Tables, read_tables
@@ -254,6 +255,12 @@ def event_repair_run(spark: SparkSession, folder: str) -> DataFrame:
     return repaired
 
 
+def order_repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair warehouses, regions and categories in the order feed and log each change."""
+    repaired, _ = order_repair.order_repair_run(_t(spark, folder), scratch_path(spark, "waybill-repaired-orders"))
+    return repaired
+
+
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier, on-time rate of clean journeys before and after repair."""
     t = _t(spark, folder)
@@ -520,6 +527,30 @@ def penalty_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return savings.penalty_rollup(_life(spark, folder))
 
 
+def carrier_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers' reported delivery times against the DELIVERED scans."""
+    return savings.carrier_delivery_audit(_life(spark, folder))
+
+
+def lane_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a lane's transit time shifted for good."""
+    return change_points.lane_change_points(_life(spark, folder))
+
+
+def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures as published after two weeks, beside the final ones."""
+    return restatement.kpi_restatement(_t(spark, folder))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by month and status; those not delivered are written one by one."""
+    t = _t(spark, folder)
+    accounts = checkpointed(order_accounts.order_accounts(t.shop_orders, t.shipments, t.stage_events))
+    accounts.where("status != 'delivered'").select("order_id", "status").write.parquet(
+        scratch_path(spark, "waybill-open-orders"))
+    return order_accounts.order_reconciliation(accounts)
+
+
 # --- streams ----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
