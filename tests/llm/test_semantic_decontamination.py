@@ -7,7 +7,7 @@ import pytest
 
 from waybill.llm.semantic_decontamination import (TERMS, build_space, common_words, contaminated, drop_contaminated,
                                                  latent_directions, orthonormal, word_ids)
-from waybill.llm.text import WordHashes, words
+from waybill.llm.text import WordHashes, words, words_to_hash
 
 draw = random.Random(5)
 WORDS = ["".join(draw.choice("aeioubdklmnrst") for _ in range(draw.randint(4, 8))) for _ in range(4000)]
@@ -86,6 +86,14 @@ def test_latent_directions_are_the_leading_singular_vectors(spark):
     assert np.linalg.norm(best @ got, axis=1).min() > 0.99
 
 
+def test_latent_directions_come_from_every_piece_of_a_large_corpus(spark):
+    subjects = [WORDS[k * 40:k * 40 + 40] for k in range(6)]
+    pieces = [word_ids(WordHashes(), [draw.choice(subjects[k % 6]) for _ in range(32)]) for k in range(60)]
+    rows = spark.createDataFrame([(bytearray(i.tobytes()),) for i in pieces], "words binary")
+    small, large = (latent_directions(rows, np.ones(TERMS), n) for n in (60, 10**9))
+    assert np.linalg.norm(small[:, -6:].T @ large, axis=1).min() > 0.999
+
+
 def test_empty_tables(spark):
     documents, items = spark.createDataFrame(DOCUMENTS, SCHEMA), spark.createDataFrame(ITEMS, "item_id long, text string")
     assert contaminated(documents, items.limit(0)).count() == 0
@@ -109,3 +117,8 @@ def test_a_basis_spans_dependent_columns():
     basis, places = orthonormal(columns)
     assert basis.shape == (9000, 4)
     assert np.allclose(basis.T @ basis, np.eye(4), atol=1e-4) and np.allclose(basis @ places, columns, atol=1e-4)
+
+
+@pytest.mark.parametrize("text", [None, "", "Ça, là: ÀÉ_ß x²½\xa0µm\x85 9!", "".join(map(chr, range(256))), "naïve λόγος ไทย", "a\ud800b"])
+def test_words_in_bytes_have_the_hashes_of_words(text):
+    assert WordHashes().of(words_to_hash(text)).tolist() == WordHashes().of(words(text)).tolist()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import ROW, numbered_whole, stored, with_row
-from waybill.llm.text import WordHashes, batch_of, mix, rows_in_blocks, words
+from waybill.llm.text import WordHashes, batch_of, mix, rows_in_blocks, words, words_to_hash
 
 TERMS = 1 << 16  # words are hashed to so many terms
 STEP = 32  # a passage has 2 * STEP words and starts every STEP words
 TOPICS = 32  # directions of the latent space that come from the documents
 ITEMS = 224  # items searched for at a time, each with a direction of its own
-SAMPLE = 200_000  # pieces of STEP words that the documents' directions are fitted on
+TOGETHER = 400_000  # pieces of STEP words that a task adds up to one matrix
 NEAR = 0.3  # cosine from which a passage and an item are compared word by word,
 HELD = 0.3  # if the passage also holds this share of the item's weight
 COPIED, REWORDED, ANSWER = 0.8, 0.5, 0.8  # shares of common words in order
@@ -25,9 +25,9 @@ SHORT = 8  # an item with fewer words must occur word for word
 GAP = np.uint32(0xFFFFFFFF)  # fills up a document's last piece
 
 
-def word_ids(hashes: WordHashes, found: list[str]) -> np.ndarray:
+def word_ids(hashes: WordHashes, found: list[str] | list[bytes]) -> np.ndarray:
     """32-bit ids of words; the lowest 16 bits are the term."""
-    return np.minimum(hashes.of(found) & np.uint64(GAP), np.uint64(GAP - 1)).astype("<u4")
+    return np.minimum(hashes.of(found).astype("<u4"), GAP - np.uint32(1))
 
 
 def terms(ids: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
         seen = np.zeros(TERMS + 2, np.int64)
         for batch in rows_in_blocks(batches):
             for ids in _ids(batch):
-                seen[np.unique(terms(ids))] += 1
+                seen[terms(ids)] += 1  # adds one to each term, however often it occurs
                 seen[TERMS + 1] += -(-len(ids) // STEP)
             seen[TERMS] += batch.num_rows
         at = np.flatnonzero(seen)
@@ -83,21 +83,20 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     return np.log((seen[TERMS] + 1) / (seen[:TERMS] + 1)) + 0.01, int(seen[TERMS + 1])
 
 
-def _summed(pieces: DataFrame, partial, height: int, width: int) -> np.ndarray:
-    """The sum of the matrices that ``partial`` makes of each batch of ``pieces``, added up by row."""
+def _summed(documents: DataFrame, partial, height: int, width: int) -> np.ndarray:
+    """The sum over all ``documents`` of the matrices that ``partial`` makes of the terms of their pieces."""
     names = [f"c{k}" for k in range(width)]
 
     def add(batches):
-        total = np.zeros((height, width))
-        for batch in rows_in_blocks(batches):
-            at, values = partial(np.concatenate(_ids(batch)))
-            total[at] += values
-        at = np.flatnonzero(total.any(axis=1))
+        total = np.zeros((width, height))
+        for batch in rows_in_blocks(batches, 1 << 21):
+            total += partial(terms(in_pieces(_ids(batch))[0]))
+        at = np.flatnonzero(total.any(axis=0))
         for start in range(0, len(at), 4096):
-            values = total[at[start:start + 4096]]
-            yield pa.RecordBatch.from_arrays([pa.array(at[start:start + 4096]), *map(pa.array, values.T.astype("f4"))], names=["at", *names])
+            values = total[:, at[start:start + 4096]].astype("f4")
+            yield pa.RecordBatch.from_arrays([pa.array(at[start:start + 4096]), *map(pa.array, values)], names=["at", *names])
 
-    rows = (pieces.mapInArrow(add, "at long, " + ", ".join(f"{n} float" for n in names))
+    rows = (documents.select("words").mapInArrow(add, "at long, " + ", ".join(f"{n} float" for n in names))
             .groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toArrow())
     out = np.zeros((height, width))
     for k, name in enumerate(names):
@@ -105,48 +104,35 @@ def _summed(pieces: DataFrame, partial, height: int, width: int) -> np.ndarray:
     return out
 
 
+@cache
+def _random_directions(width: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((TERMS, width), "f4")
+
+
 def latent_directions(documents: DataFrame, weight: np.ndarray, pieces: int) -> np.ndarray:
-    """The main directions of the documents' TF-IDF pieces, by a randomised singular value decomposition.
+    """The main directions of all the documents' TF-IDF pieces, by a randomised singular value decomposition.
 
-    It is fitted on about 200,000 pieces, chosen by a hash of their words.  Tasks
-    multiply their pieces with a random matrix and back; the sums span a
-    space in which a second product gives the singular vectors.
+    Tasks multiply their pieces with a random matrix and back.  What the sums
+    have in common with that matrix gives the singular vectors without
+    reading the documents again (the Nystrom method).  ``pieces`` is the
+    number of pieces; each task takes many of them, so that the matrices that
+    tasks add up stay small beside the documents.
     """
-    share, width = min(1.0, SAMPLE / max(1, pieces)), TOPICS + 8
+    width = TOPICS + 8
 
-    def choose(batches):
-        for batch in rows_in_blocks(batches):
-            ids, _ = in_pieces(_ids(batch))
-            ids = ids.reshape(-1, STEP)
-            ids = ids[mix(ids.sum(axis=1, dtype=np.uint64)) <= np.uint64(share * (2**64 - 2**11))]
-            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in ids], pa.binary())], names=["words"])
-
-    # The sample is small at any corpus size; few tasks keep few partial sums of whole matrices.
-    chosen = stored(documents.select("words").mapInArrow(choose, "words binary"), "pieces").coalesce(8)
-    values = _with_gap(weight)
-
-    def scaled(ids, rows):
-        """Products of the pieces, scaled to length 1, with ``rows``; their terms and the scaled weights."""
-        at = terms(ids)
-        entries = values[at].reshape(-1, STEP)
+    def there_and_back(at):
+        entries = _with_gap(weight)[at].reshape(-1, STEP)
         length = np.maximum(np.linalg.norm(entries, axis=1, keepdims=True), 1e-9)
-        return project(at, _with_gap(weight[:, None] * rows)) / length, at, (entries / length).ravel()
-
-    def there_and_back(ids):
-        product, at, entries = scaled(ids, np.random.default_rng(0).standard_normal((TERMS, width)))
-        order = np.argsort(at, kind="stable")
-        order = order[:np.searchsorted(at[order], TERMS)]
-        found, first = np.unique(at[order], return_index=True)
-        return found, np.add.reduceat(product[order // STEP] * entries[order, None], first) if len(found) else product[:0]
-
-    basis, _ = np.linalg.qr(_summed(chosen, there_and_back, TERMS, width))
-
-    def squared(ids):
-        product = scaled(ids, basis)[0]
-        return np.arange(width), product.T @ product
+        entries /= length
+        product = project(at, _with_gap((weight[:, None] * _random_directions(width)).astype("f4"))) / length
+        return np.array([np.bincount(at, (column[:, None] * entries).ravel(), TERMS + 1)[:TERMS] for column in product.T])
 
-    strength, turned = np.linalg.eigh(_summed(chosen, squared, width, width))
-    return basis @ turned[:, strength > 1e-9 * max(1e-9, strength[-1])][:, -TOPICS:]
+    sums = _summed(documents.coalesce(max(8, pieces // TOGETHER)), there_and_back, TERMS, width)
+    common = _random_directions(width).T @ sums
+    strength, turned = np.linalg.eigh((common + common.T) / 2)
+    kept = strength > 1e-6 * max(1e-9, strength[-1])
+    found, strength, _ = np.linalg.svd(sums @ (turned[:, kept] / np.sqrt(strength[kept])), full_matrices=False)
+    return found[:, strength > 1e-4 * strength[:1]][:, :TOPICS][:, ::-1]
 
 
 @dataclass
@@ -324,7 +310,7 @@ def _read_words(batches):
     schema = pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()), ("words", pa.binary())])
     for batch in rows_in_blocks(batches):
         yield batch_of(schema, **{ROW: batch.column(ROW), "doc_id": batch.column("doc_id"), "words": [
-            word_ids(hashes, words(text)).tobytes() for text in batch.column("text").to_pylist()]})
+            word_ids(hashes, words_to_hash(text)).tobytes() for text in batch.column("text").to_pylist()]})
 
 
 def _found(rows: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,15 +22,16 @@ CACHE_ENTRIES = 400_000  # forgotten and started anew beyond this, to bound a wo
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered between rows."""
+    """64-bit hash of each word, remembered between rows; a word in Latin-1 bytes has the hash of its text."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        text = word.decode("latin-1") if isinstance(word, bytes) else word
+        value = self[word] = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
         return value
 
-    def of(self, words: list[str]) -> np.ndarray:
+    def of(self, words: list[str] | list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
@@ -62,6 +63,17 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text.lower())
 
 
+_LATIN_WORDS = bytes(ord(c.lower()) if WORD.match(c) else 32 for c in map(chr, range(256)))
+
+
+def words_to_hash(text: str | None) -> list[str] | list[bytes]:
+    """:func:`words`, but in bytes where the text is Latin-1, which takes a fraction of the time."""
+    try:
+        return (text or "").encode("latin-1").translate(_LATIN_WORDS).split()
+    except UnicodeEncodeError:
+        return words(text)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit reaches every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
