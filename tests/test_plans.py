@@ -6,6 +6,8 @@ import io
 import pytest
 
 from waybill import jobs
+from waybill.plans.event_repair import judged_events
+from waybill.sources.tables import read_tables
 
 # Jobs that are pure DataFrame plans (no writes or streams when called).
 PURE = [
@@ -49,7 +51,7 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
 
 def test_event_pivot_aggregates_before_each_shuffle(spark, sf001):
     text = plan_text(jobs.stage_event_pivot(spark, sf001))
-    # Partial aggregation precedes both exchanges (per event, then per shipment).
+    # One aggregation per event and one per shipment, each in two steps.
     assert text.count("Exchange") >= 2
     assert text.count("HashAggregate") >= 4
 
@@ -57,3 +59,10 @@ def test_event_pivot_aggregates_before_each_shuffle(spark, sf001):
 def test_journeys_are_read_once(spark, sf001):
     for name in ("repair_impact", "open_shipments_by_day"):
         assert plan_text(getattr(jobs, name)(spark, sf001)).count("shipments.parquet") == 1, name
+
+
+def test_faulty_scans_are_dealt_out_before_they_are_ranked(spark, sf001):
+    t = read_tables(spark, sf001)
+    text = plan_text(judged_events(t.stage_events, t.shipments))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    assert text.count("REPARTITION_BY_NUM") == 2

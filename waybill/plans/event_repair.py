@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.dedupe import dedupe_event_feed
+from waybill.operators.dedupe import dedupe_event_feed, spread
 from waybill.operators.quality import canonical_stage
 
 REPAIRED = ("shipment_id", "stage", "event_id", "event_ts", "received_ts")
@@ -21,18 +21,20 @@ def judged_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
 
     The first reason that applies counts: ``orphan`` (unknown shipment),
     ``unknown_stage``, or ``rescan`` (a later scan of the same shipment and
-    stage exists, or one at the same time with a smaller id).  Messages that
-    already have a reason are ranked each on its own, so the placeholder
-    of unreadable labels, which many scans share, never meets in one task.
+    stage exists, or one at the same time with a smaller id).  Many scans share
+    the placeholder of unreadable labels.  They are never sorted in one task: the
+    join hashes the shipment ids and lets the scans pass, and messages that
+    already have a reason are dealt out and ranked each on its own.
     """
-    known = shipments.select("shipment_id").distinct().withColumn("_known", F.lit(True))
+    known = shipments.select("shipment_id").distinct().withColumn("_known", F.lit(True)).hint("shuffle_hash")
     rows = dedupe_event_feed(events).join(known, "shipment_id", "left").withColumn(
         "canonical_stage", canonical_stage(F.col("stage")))
     faulty = F.when(F.col("_known").isNull(), "orphan").when(F.col("canonical_stage").isNull(), "unknown_stage")
-    rows = rows.withColumn("_faulty", faulty)
-    scans = Window.partitionBy("shipment_id", "canonical_stage", F.when(F.col("_faulty").isNotNull(), F.col("event_id")))
+    rows = rows.withColumn("_faulty", faulty).withColumn("_alone", F.when(F.col("_faulty").isNotNull(), F.col("event_id")))
+    same_scan = ("shipment_id", "canonical_stage", "_alone")
+    rows, scans = spread(rows, *same_scan), Window.partitionBy(*same_scan)
     place = F.row_number().over(scans.orderBy(F.desc_nulls_last("event_ts"), "event_id"))
-    return rows.withColumn("reason", F.coalesce("_faulty", F.when(place > 1, "rescan"))).drop("_known", "_faulty")
+    return rows.withColumn("reason", F.coalesce("_faulty", F.when(place > 1, "rescan"))).drop("_known", "_faulty", "_alone")
 
 
 def event_faults(events: DataFrame, shipments: DataFrame) -> DataFrame:
