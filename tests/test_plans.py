@@ -66,3 +66,9 @@ def test_faulty_scans_are_dealt_out_before_they_are_ranked(spark, sf001):
     text = plan_text(judged_events(t.stage_events, t.shipments))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
     assert text.count("REPARTITION_BY_NUM") == 2
+
+
+def test_scans_of_unknown_shipments_are_not_sorted_to_be_found(spark, sf001):
+    text = plan_text(jobs.dq_orphan_events(spark, sf001))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    assert "REPARTITION_BY_NUM" in text
