@@ -72,3 +72,7 @@ def test_scans_of_unknown_shipments_are_not_sorted_to_be_found(spark, sf001):
     text = plan_text(jobs.dq_orphan_events(spark, sf001))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
     assert "REPARTITION_BY_NUM" in text
+
+
+def test_event_pivot_deals_out_messages_before_it_groups_them(spark, sf001):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.stage_event_pivot(spark, sf001))
