@@ -337,7 +337,7 @@ def _found(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(SpaceParts(items, weight, topics))
 
         def search(batches, shared=shared):
-            for batch in rows_in_blocks(batches, 1 << 22):
+            for batch in rows_in_blocks(batches, 1 << 20):
                 if out := shared.value.space.matches(_ids(batch)):
                     document, *match = zip(*out)
                     yield batch_of(schema, **{ROW: batch.column(ROW).take(pa.array(document)),
