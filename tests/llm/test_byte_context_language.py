@@ -4,6 +4,7 @@ import random
 from math import log2
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from waybill.llm.byte_context_language import (ORDER, SEGMENT, START, drop_unknown_language, freeze, learn,
@@ -124,3 +125,10 @@ def test_every_language_fills_its_share(spark):
 
 def test_text_bytes():
     assert text_bytes(" Ab\n\tC ") == b"ab c" and text_bytes(None) == b""
+
+
+def test_learning_gathers_only_numbers(spark, monkeypatch):
+    """A pandas table of all n-grams with their languages takes several times the memory of the model."""
+    rows = spark.createDataFrame([("en", "the cat and the dog"), ("de", "der Hund und die Katze")], "lang string, text string")
+    monkeypatch.setattr(type(rows), "toPandas", lambda self: pytest.fail("gathered as a pandas table"))
+    assert learn(rows).languages == ["de", "en"]

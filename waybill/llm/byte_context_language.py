@@ -47,18 +47,24 @@ def ngram_codes(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
         yield length, code | np.uint64(length << 48)
 
 
-_COUNT = pa.schema([("lang", pa.string()), ("ngram", pa.int64()), ("uses", pa.int64())])
+_COUNT = pa.schema([("language", pa.int32()), ("ngram", pa.int64()), ("uses", pa.int64())])
 
 
-def _count_ngrams(batches):
-    for batch in rows_in_blocks(batches, SEGMENT):
-        by_language: dict[str, list[bytes]] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            by_language.setdefault(lang, []).append(START + text_bytes(text))
-        for lang, texts in by_language.items():
-            for _, codes in ngram_codes(b"".join(texts)):
-                ngrams, uses = np.unique(codes, return_counts=True)
-                yield batch_of(_COUNT, lang=[lang] * len(ngrams), ngram=ngrams.astype(np.int64), uses=uses)
+def _ngram_counts(languages: list[str]):
+    """Count the n-grams of each language, which stands as its place in ``languages``."""
+    place = {lang: i for i, lang in enumerate(languages)}
+
+    def count(batches):
+        for batch in rows_in_blocks(batches, SEGMENT):
+            by_language: dict[int, list[bytes]] = {}
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                by_language.setdefault(place[lang], []).append(START + text_bytes(text))
+            for language, texts in by_language.items():
+                for _, codes in ngram_codes(b"".join(texts)):
+                    ngrams, uses = np.unique(codes, return_counts=True)
+                    yield batch_of(_COUNT, language=np.full(len(ngrams), language, np.int32),
+                                   ngram=ngrams.astype(np.int64), uses=uses)
+    return count
 
 
 @dataclass
@@ -237,13 +243,14 @@ def learn(labelled: DataFrame, bytes_per_language: int = 500_000) -> ByteModel |
     if not languages:
         return None
     chosen = labelled.mapInArrow(_sampled(languages), "lang string, text string").distinct()
-    counts = (chosen.mapInArrow(_count_ngrams, "lang string, ngram long, uses long")
-              .groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")).toPandas())
-    if counts.empty:
-        return None
     names = sorted(languages)
-    return freeze(names, counts["lang"].map(names.index).to_numpy(),
-                  counts["ngram"].to_numpy().astype(np.uint64), counts["uses"].to_numpy())
+    counts = (chosen.mapInArrow(_ngram_counts(names), "language int, ngram long, uses long")
+              .groupBy("language", "ngram").agg(F.sum("uses").alias("uses")).toArrow())
+    if not counts.num_rows:
+        return None
+    language, ngrams, uses = (column.to_numpy() for column in counts.columns)
+    del counts
+    return freeze(names, language, ngrams.view(np.uint64), uses)
 
 
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])

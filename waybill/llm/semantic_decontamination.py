@@ -77,7 +77,7 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["term", "n"])
 
     counts = (documents.select("words").mapInArrow(count, "term long, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
     seen = np.zeros(TERMS + 2)
     seen[counts["term"]] = counts["n"]
     return np.log((seen[TERMS] + 1) / (seen[:TERMS] + 1)) + 0.01, int(seen[TERMS + 1])
@@ -131,7 +131,8 @@ def latent_directions(documents: DataFrame, weight: np.ndarray, pieces: int) ->
     common = _random_directions(width).T @ sums
     strength, turned = np.linalg.eigh((common + common.T) / 2)
     kept = strength > 1e-6 * max(1e-9, strength[-1])
-    found, strength, _ = np.linalg.svd(sums @ (turned[:, kept] / np.sqrt(strength[kept])), full_matrices=False)
+    sums = sums @ (turned[:, kept] / np.sqrt(strength[kept]))
+    found, strength, _ = np.linalg.svd(sums, full_matrices=False)
     return found[:, strength > 1e-4 * strength[:1]][:, :TOPICS][:, ::-1]
 
 
