@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from waybill.llm import components, part_signatures
 from waybill.llm.part_signatures import bands, folded, parities, similar_documents
@@ -68,6 +69,32 @@ def test_similar_sets_share_a_signature():
             assert np.bitwise_count(folded(parities(one), 64) ^ folded(parities(both), 64)).sum() <= size - common + len(other)
 
 
+def test_similar_sets_need_not_their_spare_signatures():
+    draw, spared = np.random.default_rng(3), 0
+    for size in (60, 130, 300, 1000, 2500):
+        for _ in range(12):
+            one = draw.integers(1, 2**63, size).astype(np.uint64)
+            common = -(-9 * size // 10)  # as many differ in both, so the share is just above 0.8
+            other = np.concatenate([one[:common], draw.integers(1, 2**63, size - common).astype(np.uint64)])
+            signatures, spare = part_signatures.signatures_and_spare([one, other], SHARE)
+            in_both = np.intersect1d(*signatures)
+            kept = []
+            for keys, without in zip(signatures, spare):
+                for scheme in (0, 1):  # the worst order: what both have goes first
+                    own = keys[keys & np.uint64(1) == scheme]
+                    own = own[np.lexsort((own, ~np.isin(own, in_both)))]
+                    kept.append(own[without[scheme]:])
+                    spared += without[scheme]
+            assert np.intersect1d(np.concatenate(kept[:2]), np.concatenate(kept[2:])).size
+    assert spared > 0
+
+
+def test_nodes_with_many_common_buckets_meet_once(spark):
+    held = spark.range(100).selectExpr("id AS bucket", "explode(array(1L, 2L, 3L)) AS node")
+    met = components.pairs_in_buckets(held, F.col("l.node") < F.col("r.node")).select("l.node", "r.node")
+    assert sorted(map(tuple, met.collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_bands_hold_all_similar_sizes():
     first, schemes = bands(SHARE)
     for size in range(1, 3000):

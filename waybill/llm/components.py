@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from waybill.llm.tables import stored
 
 MEMBERS = 1000  # nodes of a bucket that are compared together with as many others
+FIRST = 8  # buckets of a node by which the others know that a pair has met before
 
 
 def pairs_in_buckets(held: DataFrame, condition: Column) -> DataFrame:
     """Pairs ``l`` and ``r`` of rows of ``held`` with the same ``bucket`` for which ``condition`` holds.
 
     A large bucket is cut into blocks, and each two blocks meet on their own,
-    so that no task compares a whole bucket.
+    so that no task compares a whole bucket.  Similar nodes have many buckets
+    in common.  They don't meet again in those after the first one that both
+    have among their own first ones, so most pairs come once.
     """
+    first = held.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("bucket")), 1, FIRST).alias("first"))
     blocks = held.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
-    cut = held.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    cut = held.join(first, "node").join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cut = cut.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return cut.alias("l").join(cut.alias("r"), ["bucket", "low", "high"]).where(condition)
+    met = F.array_min(F.array_intersect("l.first", "r.first"))
+    return cut.alias("l").join(cut.alias("r"), ["bucket", "low", "high"]).where(
+        condition & (F.col("bucket") <= F.coalesce(met, "bucket")))
 
 
 def _to_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:

@@ -78,15 +78,26 @@ def _empty(size: int, parts: int) -> float:
 
 
 def part_signatures(sets: list[np.ndarray], similarity: Fraction) -> list[np.ndarray]:
-    """Signatures of sets of hashes, of which any two similar sets have one in common.
+    """Signatures of sets of hashes, of which any two similar sets have one in common."""
+    return signatures_and_spare(sets, similarity)[0]
 
-    A set is signed by the schemes of its own band and of the next one.  That
+
+def signatures_and_spare(sets: list[np.ndarray], similarity: Fraction) -> tuple[list[np.ndarray], np.ndarray]:
+    """The signatures of each set, and how many of them it can do without.
+
+    A set is signed by the schemes of its own band and of the next one, which
+    the lowest bit of a signature tells apart.  That
     two sets are both empty somewhere says little, so such signatures are
-    left out where the sets must agree elsewhere too.
+    left out where the sets must agree elsewhere too.  Where they must agree
+    in yet more groups, that many signatures of the scheme are spare (by set
+    and lowest bit): each set can leave out its first ones in any order that
+    all sets share, as the last one that two similar sets have in common
+    comes after those in both.
     """
     first, schemes = bands(similarity)
     own = np.searchsorted(first, [len(s) for s in sets], "right") - 1
     found: list[list[np.ndarray]] = [[] for _ in sets]
+    spare = np.zeros((len(sets), 2), np.int32)
     for band in np.unique(np.concatenate([own, own + 1])):
         scheme, signed = schemes[band], np.flatnonzero((own == band) | (own == band - 1))
         code = mix(np.concatenate([sets[i] for i in signed]) + mix(np.array([band + 1], np.uint64)))
@@ -101,11 +112,14 @@ def part_signatures(sets: list[np.ndarray], similarity: Fraction) -> list[np.nda
         subsets = scheme.subsets()
         place = np.arange(scheme.groups * len(subsets), dtype=np.uint64).reshape(scheme.groups, -1)
         keys = mix(content[:, :, subsets].sum(axis=-1) + mix(place + np.uint64(band << 40)))
+        keys = keys & ~np.uint64(1) | np.uint64(band & 1)
         filled = filled[:, :, subsets].any(axis=-1)
-        needs_all = (~filled).any(axis=-1).sum(axis=-1) >= scheme.sure
+        empty = (~filled).any(axis=-1).sum(axis=-1)
+        needs_all = empty >= scheme.sure
+        spare[signed, band & 1] = np.maximum(0, scheme.sure - 1 - empty) * ~needs_all
         for i, key, keep in zip(signed, keys, filled | needs_all[:, None, None]):
             found[i].append(key[keep])
-    return [np.concatenate(f) for f in found]
+    return [np.concatenate(f) for f in found], spare
 
 
 def parities(values: np.ndarray) -> np.ndarray:
@@ -137,7 +151,8 @@ def _content(values: np.ndarray) -> int:
 
 _BITS = [f"s{k}" for k in range(SKETCH)]
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()),
-                     *((name, pa.int64()) for name in _BITS), ("parities", pa.binary()), ("signatures", pa.list_(pa.int64()))])
+                     *((name, pa.int64()) for name in _BITS), ("parities", pa.binary()), ("signatures", pa.list_(pa.int64())),
+                     ("spare", pa.list_(pa.int32()))])
 _SETS = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -152,15 +167,16 @@ def _sign(similarity: Fraction):
                 if node is not None and node not in signed:
                     signed.add(node)
                     new.append(i)
-            found = dict(zip(new, part_signatures([sets[i] for i in new], similarity))) if new else {}
+            found = dict(zip(new, zip(*signatures_and_spare([sets[i] for i in new], similarity)))) if new else {}
             if len(signed) > REMEMBERED:
                 signed.clear()
             odd = [parities(s) for s in sets]
             sketches = np.array([folded(bits, 8 * SKETCH) for bits in odd]).view(np.int64).reshape(-1, SKETCH)
             yield batch_of(_SIGNED, doc_id=batch.column("doc_id"), node=nodes, size=[len(s) for s in sets],
                            **dict(zip(_BITS, sketches.T)), parities=[bits.tobytes() for bits in odd],
-                           signatures=pa.array([found[i].astype(np.int64) if i in found else None
-                                                for i in range(len(sets))], pa.list_(pa.int64())))
+                           signatures=pa.array([found[i][0].astype(np.int64) if i in found else None
+                                                for i in range(len(sets))], pa.list_(pa.int64())),
+                           spare=pa.array([found[i][1] if i in found else None for i in range(len(sets))], pa.list_(pa.int32())))
     return sign
 
 
@@ -231,19 +247,39 @@ def _links(documents: DataFrame, texts: DataFrame, pairs: DataFrame, similarity:
             _pairs_where(_similar(similarity)), "a long, b long"), "links")
 
 
-def _unsettled(held: DataFrame, links: DataFrame) -> DataFrame:
-    """The texts of those buckets whose texts are not all linked yet, with the component of each."""
-    held = held.drop("component").join(stored(components(links), "classes"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(held.join(mixed.where("low < high").select("bucket"), "bucket"), "unsettled")
+def _needed(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """``held`` without the fullest buckets of each text, as many as it can spare.
+
+    Those are mostly of passages that many otherwise different texts have.
+    """
+    scheme = F.col("bucket").bitwiseAND(F.lit(1)).cast("int")
+    fullest = Window.partitionBy("node", "scheme").orderBy(F.desc("n"), "bucket")
+    return held.join(texts.select("node", "spare"), "node").withColumn("scheme", scheme).withColumn(
+        "place", F.row_number().over(fullest)).where(F.col("place") > F.col("spare")[F.col("scheme")]).select("bucket", "node")
+
+
+def _leader(turn: int, *columns: str) -> Column:
+    """The first text of a bucket, in an order that changes with ``turn``."""
+    return F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", *columns)).alias("first")
 
 
 def _with_leader(held: DataFrame, turn: int) -> DataFrame:
-    """Pairs of the first text of each bucket, in an order that changes with ``turn``, and each one not linked to it."""
-    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), *(c for c in held.columns if c != "bucket"))).alias("first")
-    leaders = held.groupBy("bucket").agg(first).select("bucket", "first.*")
-    return held.alias("l").join(leaders.alias("r"), "bucket").where("l.component <> r.component")
+    """Pairs of the leader of each bucket and each text not linked to it."""
+    leaders = held.groupBy("bucket").agg(_leader(turn, *(c for c in held.columns if c not in ("bucket", "node"))))
+    return held.alias("l").join(leaders.select("bucket", "first.*").alias("r"), "bucket").where("l.component <> r.component")
+
+
+def _unsettled(held: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The texts of those buckets whose texts are not all linked yet, with the component of each.
+
+    A bucket's leader has met all others there and leaves it.
+    """
+    held = held.drop("component").join(stored(components(links), "classes"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("n"), _leader(turn)).where("low < high AND n > 2")
+    return stored(held.join(mixed.select("bucket", F.col("first.node").alias("leader")), "bucket")
+                  .where("node <> leader").drop("leader"), "unsettled")
 
 
 def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -265,20 +301,22 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     columns = "".join(f"{s} long, " for s in _BITS)
     signed = documents.mapInArrow(
-        _sign(share), f"doc_id long, node long, size long, {columns}parities binary, signatures array<long>")
+        _sign(share), f"doc_id long, node long, size long, {columns}parities binary, signatures array<long>, spare array<int>")
     with stored_meanwhile(signed, "signed") as signed:
         rows = stored(signed.select("doc_id", "node", "size"), "rows")
         texts = stored(signed.where("node IS NOT NULL").groupBy("node").agg(
-            F.min("doc_id").alias("id"), *(F.min(c).alias(c) for c in ("size", *_BITS, "parities"))), "texts")
+            F.min("doc_id").alias("id"), *(F.min(c).alias(c) for c in ("size", *_BITS, "parities", "spare"))), "texts")
         ends = Window.partitionBy("bucket")
         held = stored(signed.select(F.explode("signatures").alias("bucket"), "node")
-                      .withColumns({"low": F.min("node").over(ends), "high": F.max("node").over(ends)})
-                      .where("low < high").select("bucket", "node").distinct(), "buckets")
+                      .withColumns({"low": F.min("node").over(ends), "high": F.max("node").over(ends),
+                                    "n": F.count("*").over(ends)})
+                      .where("low < high").select("bucket", "node", "n").distinct(), "buckets")
+    held = stored(_needed(held, texts), "needed")
 
     # Similar texts share many signatures, so most buckets hold the same texts as another one.
     same = held.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-    held = held.join(same.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
+    held = held.join(same.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
     held = stored(held.join(texts.select("node", "size", *_BITS), "node").withColumn("component", F.col("node")), "held")
 
     possible, links = _possible(share), None
@@ -286,7 +324,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     for turn in range(LEADERS):
         found = _links(documents, texts, _with_leader(held, turn).where(possible).select(*pair), share)
         links = links.unionByName(found) if links else found
-        held = _unsettled(held, links)
+        held = _unsettled(held, links, turn)
     links = links.unionByName(_links(documents, texts, pairs_in_buckets(
         held, (F.col("l.component") < F.col("r.component")) & possible).select(*pair), share))
 
